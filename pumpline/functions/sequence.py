@@ -34,7 +34,9 @@ def with_previous(
     out = df.withColumn("_first_in_block", F.lag(F.lit(1)).over(w).isNull())
     for c in cols:
         out = out.withColumn(prefix + c, F.lag(c).over(w))
-    last = df.groupBy(*part, block).agg(F.max(F.struct(F.col(order), *[F.col(c) for c in cols])).alias("_last"))
+    last = df.groupBy(*part, block).agg(
+        F.max(F.struct(F.col(order).alias("_order"), *[F.col(c).alias(c) for c in cols])).alias("_last")
+    )
     carry = last.select(
         *part, block, F.lag("_last").over(Window.partitionBy(*part).orderBy(block)).alias("_carry")
     )
@@ -63,3 +65,18 @@ def with_position(
         .withColumn(name, (F.col("_offset") + F.col("_r")).cast("long"))
         .drop("_r", "_offset")
     )
+
+
+def with_run_start(df: DataFrame, part: list[str], order: str, block: str, is_start: str, name: str = "run_start") -> DataFrame:
+    """Add the ``order`` value of the latest row at or before each row (within ``part``) whose
+    ``is_start`` is true: an identifier of the run the row belongs to. The first row of every
+    part must be a start."""
+    start_value = F.when(F.col(is_start), F.col(order))
+    running = Window.partitionBy(*part, block).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    out = df.withColumn(name, F.max(start_value).over(running))
+    per_block = df.groupBy(*part, block).agg(F.max(start_value).alias("_block_start"))
+    earlier = Window.partitionBy(*part).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*part, block, F.max("_block_start").over(earlier).alias("_carry_start"))
+    return out.join(carry, [*part, block], "left").withColumn(
+        name, F.coalesce(F.col(name), F.col("_carry_start"))
+    ).drop("_carry_start")
