@@ -14,6 +14,7 @@ from .. import config
 from ..functions.columns import ntz_literal
 from ..functions.joins import broadcast_if_small
 from ..sources.catalog import area_members
+from .timeline import RAW_BINS_CTE
 
 
 def flow_balance(series: DataFrame, tag_catalog: DataFrame, areas: DataFrame) -> DataFrame:
@@ -64,3 +65,25 @@ def complete_snapshots(aligned: DataFrame, start=config.MODEL_START, end=config.
 def complete_cases(aligned: DataFrame, start=config.MODEL_START, end=config.MODEL_END) -> DataFrame:
     """Timestamps inside the period at which every series of the network has a value."""
     return complete_snapshots(aligned, start, end).select("network_id", "ts")
+
+
+# Reference SQL (DuckDB) of the area balance over raw 15-minute means (no gap filling).
+AREA_NET_CONSUMPTION_SQL = f"""
+WITH {RAW_BINS_CTE},
+members AS (
+    SELECT DISTINCT network_id, signal, destination_area AS area, 1.0 AS sign FROM tag_catalog
+    WHERE destination_area IS NOT NULL
+    UNION
+    SELECT DISTINCT network_id, signal, source_area AS area, -1.0 AS sign FROM tag_catalog
+    WHERE source_area IS NOT NULL
+),
+contributions AS (
+    SELECT r.network_id, m.area, r.ts, sum(m.sign * coalesce(r.value, 0)) AS value
+    FROM resampled r JOIN members m ON m.network_id = r.network_id AND m.signal = r.signal
+    GROUP BY ALL
+)
+SELECT a.network_id, a.area, a.balance_signal, g.ts, coalesce(c.value, 0.0) AS value
+FROM (SELECT DISTINCT network_id, ts FROM resampled) g
+JOIN (SELECT DISTINCT network_id, area, balance_signal FROM areas) a ON a.network_id = g.network_id
+LEFT JOIN contributions c ON c.network_id = g.network_id AND c.area = a.area AND c.ts = g.ts
+"""

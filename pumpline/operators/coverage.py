@@ -11,7 +11,7 @@ from ..functions.columns import MICROS_PER_HOUR, bin_grid, hour_start, seconds_b
 from ..functions.joins import broadcast_if_small
 from ..functions.sequence import time_block, with_previous
 from ..functions.stats import exact_percentiles
-from .ingest import series_list
+from .ingest import NAMED_READINGS_CTE, series_list
 
 
 def network_spans(series: DataFrame) -> DataFrame:
@@ -169,3 +169,72 @@ def approx_value_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p95"),
     )
+
+
+# Reference SQL (DuckDB) of the coverage reports, built on the raw series of the ingest SQL.
+_HOURLY_CTE = """
+spans AS (SELECT network_id, date_trunc('hour', min(ts)) AS lo, date_trunc('hour', max(ts)) AS hi
+          FROM raw GROUP BY network_id),
+hours AS (SELECT network_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS ts FROM spans),
+counts AS (SELECT network_id, signal, date_trunc('hour', ts) AS ts, count(*) AS n FROM raw GROUP BY ALL),
+hourly AS (
+    SELECT h.network_id, s.signal, h.ts, coalesce(c.n, 0)::BIGINT AS n
+    FROM hours h
+    JOIN (SELECT DISTINCT network_id, signal FROM raw) s ON s.network_id = h.network_id
+    LEFT JOIN counts c ON c.network_id = h.network_id AND c.signal = s.signal AND c.ts = h.ts
+)
+"""
+
+HOURLY_COUNTS_SQL = f"""
+WITH {NAMED_READINGS_CTE}, {_HOURLY_CTE}
+SELECT network_id, signal, ts, n FROM hourly
+"""
+
+AVAILABILITY_TIMELINE_SQL = f"""
+WITH {NAMED_READINGS_CTE}, {_HOURLY_CTE}
+SELECT network_id, signal, ts AS start_ts, ts + INTERVAL 1 HOUR AS end_ts, least(n, 1)::INTEGER AS available
+FROM hourly
+"""
+
+COVERAGE_DAILY_SQL = f"""
+WITH {NAMED_READINGS_CTE}, {_HOURLY_CTE}
+SELECT network_id, signal, CAST(ts AS DATE) AS day, sum(n)::BIGINT AS n_readings,
+       count(*) FILTER (WHERE n > 0)::INTEGER AS hours_available, sum(n) / 24.0 AS mean_per_hour
+FROM hourly GROUP BY ALL
+"""
+
+DENSITY_SUMMARY_SQL = f"""
+WITH {NAMED_READINGS_CTE},
+spans AS (SELECT network_id, date_trunc('hour', min(ts)) AS lo, date_trunc('hour', max(ts)) AS hi
+          FROM raw GROUP BY network_id),
+hours AS (SELECT network_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS ts FROM spans),
+counts AS (SELECT network_id, signal, date_trunc('hour', ts) AS ts, count(*) AS n FROM raw GROUP BY ALL),
+signals_of_catalog AS (SELECT DISTINCT network_id, signal FROM tag_catalog
+                       WHERE network_id IN (SELECT network_id FROM spans)),
+hourly AS (
+    SELECT h.network_id, s.signal, h.ts, coalesce(c.n, 0) AS n
+    FROM hours h JOIN signals_of_catalog s ON s.network_id = h.network_id
+    LEFT JOIN counts c ON c.network_id = h.network_id AND c.signal = s.signal AND c.ts = h.ts
+),
+boxes AS (
+    SELECT network_id, signal, count(*) AS n_hours,
+           quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.5) AS median, quantile_cont(n, 0.75) AS q3,
+           count(*) FILTER (WHERE n < 60) AS below_target
+    FROM hourly GROUP BY network_id, signal
+)
+SELECT b.network_id, b.signal, b.n_hours, b.q1, b.median, b.q3,
+       min(h.n) FILTER (WHERE h.n BETWEEN b.q1 - 1.5 * (b.q3 - b.q1) AND b.q3 + 1.5 * (b.q3 - b.q1)) AS whisker_low,
+       max(h.n) FILTER (WHERE h.n BETWEEN b.q1 - 1.5 * (b.q3 - b.q1) AND b.q3 + 1.5 * (b.q3 - b.q1)) AS whisker_high,
+       count(*) FILTER (WHERE h.n NOT BETWEEN b.q1 - 1.5 * (b.q3 - b.q1) AND b.q3 + 1.5 * (b.q3 - b.q1)) AS n_outliers,
+       b.below_target
+FROM boxes b JOIN hourly h ON h.network_id = b.network_id AND h.signal = b.signal
+GROUP BY b.network_id, b.signal, b.n_hours, b.q1, b.median, b.q3, b.below_target
+"""
+
+DATA_GAPS_SQL = f"""
+WITH {NAMED_READINGS_CTE},
+paired AS (SELECT network_id, signal, lag(ts) OVER (PARTITION BY network_id, signal ORDER BY ts) AS gap_start,
+                  ts AS gap_end FROM raw)
+SELECT network_id, signal, gap_start, gap_end, date_diff('microsecond', gap_start, gap_end) / 1e6 AS gap_seconds
+FROM paired WHERE gap_start IS NOT NULL AND date_diff('microsecond', gap_start, gap_end) > 3600000000
+"""

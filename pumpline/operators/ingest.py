@@ -147,3 +147,93 @@ def late_readings(measurements: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("signal_id").alias("n_signals"))
         .select("network_id", F.col("delay_days").cast("int"), "n_rows", "n_signals")
     )
+
+
+# Reference SQL (DuckDB, over the input tables registered as views) stating what the jobs above
+# return; the test suite compares each job with it.
+NAMED_READINGS_CTE = """
+catalog_tags AS (
+    SELECT network_id, tag, CASE WHEN count(*) = 1 THEN any_value(signal) END AS signal
+    FROM (SELECT DISTINCT network_id, tag, signal, kind, source_area, destination_area, interpolation
+          FROM tag_catalog)
+    GROUP BY network_id, tag
+),
+catalogued AS (
+    SELECT s.network_id, m.signal_id, s.tag, c.signal, m.ts,
+           CASE WHEN isnan(m.value) THEN NULL ELSE m.value END AS value, m.loaded_on
+    FROM measurements m
+    JOIN signals s ON s.signal_id = m.signal_id
+    JOIN catalog_tags c ON c.network_id = s.network_id AND c.tag = s.tag
+),
+raw AS (
+    SELECT network_id, signal, ts, avg(value) AS value
+    FROM (SELECT DISTINCT network_id, signal, signal_id, ts, value, loaded_on
+          FROM catalogued WHERE signal IS NOT NULL AND value IS NOT NULL)
+    GROUP BY network_id, signal, ts
+)
+"""
+
+DIMENSION_JOIN_SQL = """
+SELECT m.signal_id, s.tag, s.network_id, m.ts,
+       CASE WHEN isnan(m.value) THEN NULL ELSE m.value END AS value, m.loaded_on
+FROM measurements m JOIN signals s ON s.signal_id = m.signal_id
+"""
+
+TAG_FILTER_SQL = f"""
+WITH {NAMED_READINGS_CTE}
+SELECT network_id, signal_id, ts, value, loaded_on FROM catalogued
+"""
+
+TAG_RENAME_SQL = f"""
+WITH {NAMED_READINGS_CTE}
+SELECT network_id, signal, ts, value FROM catalogued WHERE signal IS NOT NULL
+"""
+
+PIVOT_MEAN_SQL = f"""
+WITH {NAMED_READINGS_CTE}
+SELECT network_id, signal, ts, value FROM raw
+"""
+
+MISSING_SIGNALS_SQL = f"""
+WITH {NAMED_READINGS_CTE}
+SELECT network_id, signal, min(kind) AS kind
+FROM tag_catalog c
+WHERE NOT EXISTS (SELECT 1 FROM raw r WHERE r.network_id = c.network_id AND r.signal = c.signal)
+GROUP BY network_id, signal
+"""
+
+UNCATALOGUED_TAGS_SQL = """
+WITH per_tag AS (
+    SELECT s.network_id, s.tag, count(*) AS n_rows, min(m.ts) AS first_ts, max(m.ts) AS last_ts
+    FROM measurements m JOIN signals s ON s.signal_id = m.signal_id
+    GROUP BY s.network_id, s.tag
+),
+catalog_tags AS (SELECT DISTINCT network_id, tag FROM tag_catalog),
+near AS (
+    SELECT network_id, lower(trim(tag)) AS norm, any_value(tag) AS near_match
+    FROM catalog_tags GROUP BY network_id, lower(trim(tag)) HAVING count(*) = 1
+)
+SELECT p.network_id, p.tag, p.n_rows, p.first_ts, p.last_ts, n.near_match
+FROM per_tag p
+LEFT JOIN near n ON n.network_id = p.network_id AND n.norm = lower(trim(p.tag))
+WHERE NOT EXISTS (SELECT 1 FROM catalog_tags c WHERE c.network_id = p.network_id AND c.tag = p.tag)
+"""
+
+DUPLICATE_READINGS_SQL = """
+WITH clean AS (
+    SELECT network_id, signal_id, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, loaded_on
+    FROM measurements
+),
+copies AS (
+    SELECT network_id, signal_id, ts, value, loaded_on, count(*) AS k FROM clean GROUP BY ALL
+)
+SELECT network_id, signal_id, ts, sum(k)::BIGINT AS n_rows, sum(k - 1)::BIGINT AS n_identical,
+       count(DISTINCT value) AS n_values, min(value) AS min_value, max(value) AS max_value
+FROM copies GROUP BY network_id, signal_id, ts HAVING sum(k) >= 2
+"""
+
+LATE_READINGS_SQL = """
+SELECT network_id, (loaded_on - CAST(ts AS DATE))::INTEGER AS delay_days, count(*) AS n_rows,
+       count(DISTINCT signal_id) AS n_signals
+FROM measurements GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ from .. import config
 from ..functions.columns import MICROS_PER_HOUR, close
 from ..functions.joins import broadcast_if_small
 from ..functions.sequence import time_block, with_previous, with_run_start
+from .ingest import NAMED_READINGS_CTE
 
 
 def _with_constant_flag(series: DataFrame, tolerance: float) -> DataFrame:
@@ -138,3 +139,19 @@ def signal_health(raw: DataFrame, codes: DataFrame) -> DataFrame:
         "first_ts",
         "last_ts",
     )
+
+
+# Reference SQL (DuckDB) of the stuck-value report over the ingest SQL's raw series.
+STUCK_EPISODES_SQL = f"""
+WITH {NAMED_READINGS_CTE},
+marked AS (
+    SELECT network_id, signal, ts, value,
+           CASE WHEN lag(value) OVER w IS NULL OR lag(value) OVER w <> value THEN 1 ELSE 0 END AS is_start
+    FROM raw WINDOW w AS (PARTITION BY network_id, signal ORDER BY ts)
+),
+runs AS (
+    SELECT *, sum(is_start) OVER (PARTITION BY network_id, signal ORDER BY ts) AS run_id FROM marked
+)
+SELECT network_id, signal, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings, any_value(value) AS value
+FROM runs GROUP BY network_id, signal, run_id HAVING count(*) >= 10
+"""

@@ -21,7 +21,7 @@ from ..functions.columns import MICROS_PER_HOUR, bin_grid, bin_start, micros, nt
 from ..functions.joins import broadcast_if_small
 from ..functions.sequence import time_block, with_position
 from .coverage import network_spans
-from .ingest import series_list
+from .ingest import NAMED_READINGS_CTE, series_list
 
 
 def positioned_readings(raw: DataFrame, block_micros: int = MICROS_PER_HOUR) -> DataFrame:
@@ -156,3 +156,24 @@ def time_range(series: DataFrame, start=config.MODEL_START, end=config.MODEL_END
     """Rows strictly inside (start, end); nulls kept."""
     lo, hi = ntz_literal(start), ntz_literal(end)
     return series.where((F.col("ts") > lo) & (F.col("ts") < hi))
+
+
+# Reference SQL (DuckDB) of resampling without gap filling, built on the ingest SQL's raw series.
+RAW_BINS_CTE = f"""
+{NAMED_READINGS_CTE},
+spans AS (SELECT network_id, time_bucket(INTERVAL 15 MINUTE, min(ts)) AS lo,
+                 time_bucket(INTERVAL 15 MINUTE, max(ts)) AS hi FROM raw GROUP BY network_id),
+bins AS (SELECT network_id, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS ts FROM spans),
+means AS (SELECT network_id, signal, time_bucket(INTERVAL 15 MINUTE, ts) AS ts, avg(value) AS value
+          FROM raw GROUP BY ALL),
+resampled AS (
+    SELECT b.network_id, s.signal, b.ts, m.value
+    FROM bins b JOIN (SELECT DISTINCT network_id, signal FROM raw) s ON s.network_id = b.network_id
+    LEFT JOIN means m ON m.network_id = b.network_id AND m.signal = s.signal AND m.ts = b.ts
+)
+"""
+
+RESAMPLE_MEAN_SQL = f"""
+WITH {RAW_BINS_CTE}
+SELECT network_id, signal, ts, value FROM resampled
+"""

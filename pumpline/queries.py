@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from .operators import band, balance, coverage, ingest, prediction, quality, regression, timeline, topology, training
 from .plans.stages import NetworkRun
 from .sources import catalog as catalog_source
+from .session import run_dir
+from .sources import warehouse
 from .sources.tables import Inputs
 
 SERIES_COLUMNS = ["network_id", "signal", "ts", "value"]
@@ -277,3 +279,12 @@ def band_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def band_coverage(spark: SparkSession, folder: str) -> DataFrame:
     r = _run(spark, folder)
     return band.band_coverage(r.predictions, r.limits)
+
+
+# Sources ----------------------------------------------------------------------------------------
+def warehouse_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.warehouse_scan(spark, folder)
+
+
+def extract_restart(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.extract(spark, folder, run_dir(spark, "extract"))

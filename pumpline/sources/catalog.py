@@ -76,3 +76,25 @@ def exclusion_scan(exclusions: DataFrame) -> DataFrame:
     return exclusions.select(
         kind.alias("kind"), "start_ts", "end_ts", "network_id", F.coalesce(valid, F.lit(False)).alias("valid")
     )
+
+
+# Reference SQL (DuckDB) of the catalog and exclusion scans.
+CATALOG_SCAN_SQL = """
+WITH versions AS (
+    SELECT DISTINCT network_id, tag, signal, kind, source_area, destination_area, interpolation FROM tag_catalog
+)
+SELECT network_id, tag,
+       CASE WHEN count(*) = 1 THEN any_value(signal) END AS signal,
+       CASE WHEN count(*) = 1 THEN any_value(kind) END AS kind,
+       CASE WHEN count(*) = 1 THEN any_value(source_area) END AS source_area,
+       CASE WHEN count(*) = 1 THEN any_value(destination_area) END AS destination_area,
+       CASE WHEN count(*) = 1 THEN coalesce(any_value(interpolation), 'linear') END AS interpolation,
+       CASE WHEN count(*) = 1 THEN 'ok' ELSE 'conflict' END AS status
+FROM versions GROUP BY network_id, tag
+"""
+
+EXCLUSION_SCAN_SQL = """
+SELECT upper(substr(trim(kind), 1, 1)) || lower(substr(trim(kind), 2)) AS kind, start_ts, end_ts, network_id,
+       coalesce(end_ts IS NULL OR end_ts >= start_ts, false) AS valid
+FROM exclusions
+"""
