@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +13,13 @@ BROADCAST_MAX_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a dimension for a broadcast join only after checking its size.
 
-    The check reads at most ``max_rows + 1`` rows. A larger table is left to the planner, which
-    shuffles both sides (or converts to a broadcast at run time if it turns out small).
+    The table is cached while it is counted, so the check and the broadcast compute it once;
+    at most ``max_rows + 1`` rows are counted. A larger table is released and left to the
+    planner, which shuffles both sides (or converts to a broadcast at run time if it turns out
+    small after all).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return df

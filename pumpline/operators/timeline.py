@@ -60,14 +60,22 @@ def fill_expression(method, p, t, prev, nxt):
     )
 
 
-def fill_gaps(raw: DataFrame, methods: DataFrame | None = None, block_micros: int = MICROS_PER_HOUR) -> DataFrame:
+def fill_gaps(
+    raw: DataFrame,
+    methods: DataFrame | None = None,
+    block_micros: int = MICROS_PER_HOUR,
+    only: DataFrame | None = None,
+) -> DataFrame:
     """One row per series of ``raw`` and timestamp of its network's timeline, observed values
     kept and gaps filled by the series' method (``methods``: network_id, signal, method; linear
-    when absent or null)."""
+    when absent or null). ``only`` restricts the output to some series; the timeline is still
+    that of all series."""
     obs = positioned_readings(raw, block_micros).withColumn("t_us", micros("ts"))
     tl = obs.select("network_id", "ts", "block", "position", "t_us").distinct()
 
     series = series_list(raw)
+    if only is not None:
+        series = series.join(only.select("network_id", "signal"), ["network_id", "signal"], "left_semi")
     if methods is not None:
         series = series.join(methods, ["network_id", "signal"], "left")
     else:
@@ -137,6 +145,12 @@ def bin_series(values: DataFrame, spans_from: DataFrame, minutes: int = config.B
     means = values.groupBy("network_id", "signal", bin_start("ts", minutes).alias("ts")).agg(
         F.avg("value").alias("value")
     )
+    return on_grid(means, spans_from, minutes)
+
+
+def on_grid(means: DataFrame, spans_from: DataFrame, minutes: int = config.BIN_MINUTES) -> DataFrame:
+    """Bin means (network_id, signal, ts, value) completed to every bin of the network's grid
+    for every series of ``spans_from``; bins without a mean are null."""
     grid = network_spans(spans_from).select("network_id", F.explode(bin_grid("first_ts", "last_ts", minutes)).alias("ts"))
     cells = grid.join(broadcast_if_small(series_list(spans_from)), "network_id")
     return cells.join(means, ["network_id", "signal", "ts"], "left").select("network_id", "signal", "ts", "value")
@@ -148,7 +162,17 @@ def resample_mean(raw: DataFrame, minutes: int = config.BIN_MINUTES) -> DataFram
 
 
 def resampled_series(raw: DataFrame, methods: DataFrame, minutes: int = config.BIN_MINUTES) -> DataFrame:
-    """The regular series: gap-filled on the network timeline, then averaged into bins."""
+    """The regular series: gap-filled on the network timeline, then averaged into bins.
+
+    Computed from the gaps between observations (see ``segments``) rather than from one row per
+    signal and timeline timestamp; ``resampled_series_dense`` is the direct form."""
+    from .segments import resampled_by_segments
+
+    return resampled_by_segments(raw, methods, minutes)
+
+
+def resampled_series_dense(raw: DataFrame, methods: DataFrame, minutes: int = config.BIN_MINUTES) -> DataFrame:
+    """The regular series computed from the filled value of every signal at every timestamp."""
     return bin_series(fill_gaps(raw, methods), raw, minutes)
 
 

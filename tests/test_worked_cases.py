@@ -200,3 +200,19 @@ def test_density_box(spark):
     assert out["spare"]["median"] == 0 and out["spare"]["below_target"] == 8
     avail = coverage.availability_timeline(raw).orderBy("start_ts").toPandas()["available"].tolist()
     assert avail == [1, 0, 1, 1, 1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_segment_resampling_equals_dense_fill(spark, data_root, scale):
+    from pumpline.operators import ingest, segments
+    from pumpline.sources.catalog import signal_methods
+    from pumpline.sources.tables import Inputs
+
+    from .frames import assert_same_rows
+
+    i = Inputs(spark, f"{data_root}/{scale}")
+    raw = ingest.raw_series(i.measurements, i.signals, i.tag_catalog)
+    methods = signal_methods(i.tag_catalog)
+    fast = segments.resampled_by_segments(raw, methods).toPandas()
+    dense = timeline.resampled_series_dense(raw, methods).toPandas()
+    assert_same_rows(fast, dense, rtol=1e-9, atol=1e-7)
