@@ -27,7 +27,7 @@ def hour_grid(series: DataFrame) -> DataFrame:
 
 def _hourly(raw: DataFrame, signals: DataFrame) -> DataFrame:
     counts = raw.groupBy("network_id", "signal", hour_start("ts").alias("ts")).agg(F.count(F.lit(1)).alias("n"))
-    cells = hour_grid(raw).join(broadcast_if_small(signals), "network_id")
+    cells = hour_grid(raw).join(signals, "network_id")
     return cells.join(counts, ["network_id", "signal", "ts"], "left").select(
         "network_id", "signal", "ts", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )

@@ -12,7 +12,9 @@ filled values, and between two observations a fill is a simple function of posit
 * forward, backward and zero-order holds: n·v0 or n·v1.
 
 So each pair of consecutive observations becomes one piece per bin it spans, and the timeline
-is reduced to per-bin position ranges and running time sums. Work grows with readings plus
+is reduced to per-bin position ranges and running time sums. The small derived tables (block
+offsets, per-bin ranges, network edges) are joined plainly: adaptive execution measures them
+after their shuffle and broadcasts them when they are small. Work grows with readings plus
 bins, not with their product. The ``nearest`` method needs the split point inside a gap, so its
 (rare) signals are filled on the timeline and averaged.
 """
@@ -25,7 +27,6 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.columns import MICROS_PER_HOUR, bin_grid, bin_start, micros
-from ..functions.joins import broadcast_if_small
 from ..functions.sequence import time_block, with_previous
 from .ingest import series_list
 from .timeline import fill_gaps, on_grid
@@ -58,7 +59,7 @@ def ranked_timeline(raw: DataFrame, block_micros: int = MICROS_PER_HOUR) -> Data
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_po"),
         F.coalesce(F.sum("_csum").over(before), F.lit(0).cast(_EXACT)).alias("_co"),
     )
-    return ranked.join(broadcast_if_small(offsets), ["network_id", "block"]).select(
+    return ranked.join(offsets, ["network_id", "block"]).select(
         "network_id",
         "ts",
         "block",
@@ -90,27 +91,35 @@ def _piece_sum(method, n, v0, v1, p_rel_sum, t_rel_sum, p_span, t_span):
     )
 
 
-def resampled_by_segments(raw: DataFrame, methods: DataFrame | None, minutes: int = config.BIN_MINUTES,
-                          block_micros: int = MICROS_PER_HOUR) -> DataFrame:
-    """Same rows and values as filling every gap on the timeline and averaging into bins."""
+def resampled_by_segments(
+    raw: DataFrame,
+    methods: DataFrame | None,
+    minutes: int = config.BIN_MINUTES,
+    block_micros: int = MICROS_PER_HOUR,
+    cached: list | None = None,
+) -> DataFrame:
+    """Same rows and values as filling every gap on the timeline and averaging into bins.
+
+    The ranked timeline and the positioned readings feed several branches of the plan and are
+    persisted; they are appended to ``cached`` so that a caller running many such plans can
+    release them after its action."""
     series = series_list(raw)
     if methods is not None:
         series = series.join(methods, ["network_id", "signal"], "left")
     else:
         series = series.withColumn("method", F.lit(None).cast("string"))
-    series = broadcast_if_small(
-        series.select("network_id", "signal", F.coalesce("method", F.lit("linear")).alias("method"))
-    )
+    series = series.select("network_id", "signal", F.coalesce("method", F.lit("linear")).alias("method"))
 
-    # The ranked timeline and the positioned readings feed several branches; keep them once.
     tl = ranked_timeline(raw, block_micros).persist(StorageLevel.MEMORY_AND_DISK)
-    bins = broadcast_if_small(_timeline_bins(tl, minutes))
+    bins = _timeline_bins(tl, minutes)
     obs = (
         raw.select("network_id", "signal", "ts", "value")
         .join(tl, ["network_id", "ts"])
         .join(series, ["network_id", "signal"])
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if cached is not None:
+        cached.extend([tl, obs])
     segmented = obs.where(F.col("method") != "nearest")
 
     # Observed values count in their own bin.
@@ -151,7 +160,7 @@ def resampled_by_segments(raw: DataFrame, methods: DataFrame | None, minutes: in
         F.min(F.struct("position", "ts", "value")).alias("first"), F.max(F.struct("position", "ts", "value")).alias("last")
     )
     edges = bins.groupBy("network_id").agg(F.min("bin").alias("first_bin"), F.max("bin").alias("last_bin"), F.max("lp").alias("last_pos"))
-    ends = ends.join(broadcast_if_small(edges), "network_id")
+    ends = ends.join(edges, "network_id")
     head = ends.where(F.col("method") == "bfill").select(
         "network_id", "signal", F.col("first.position").alias("pf"), F.col("first.value").alias("v"),
         F.explode(bin_grid("first_bin", "first.ts", minutes)).alias("bin"),
@@ -174,7 +183,7 @@ def resampled_by_segments(raw: DataFrame, methods: DataFrame | None, minutes: in
     ).withColumnRenamed("bin", "ts")
 
     nearest = series.where(F.col("method") == "nearest").select("network_id", "signal", "method")
-    if nearest.limit(1).count():
+    if methods is not None and methods.where(F.col("method") == "nearest").limit(1).count():
         filled = fill_gaps(raw, nearest, block_micros, only=nearest)
         means = means.unionByName(
             filled.groupBy("network_id", "signal", bin_start("ts", minutes).alias("ts")).agg(F.avg("value").alias("value"))

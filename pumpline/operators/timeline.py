@@ -80,7 +80,7 @@ def fill_gaps(
         series = series.join(methods, ["network_id", "signal"], "left")
     else:
         series = series.withColumn("method", F.lit(None).cast("string"))
-    series = broadcast_if_small(series.select("network_id", "signal", F.coalesce("method", F.lit("linear")).alias("method")))
+    series = series.select("network_id", "signal", F.coalesce("method", F.lit("linear")).alias("method"))
 
     observed = obs.join(series, ["network_id", "signal"]).select(
         "network_id", "signal", "method", "ts", "block", "position", "t_us", "value", F.lit(1).alias("is_obs")
@@ -120,7 +120,7 @@ def fill_gaps(
         F.last("_last", ignorenulls=True).over(before).alias("_carry_prev"),
         F.last("_first", ignorenulls=True).over(after).alias("_carry_next"),
     )
-    rows = rows.join(broadcast_if_small(carry), part, "left")
+    rows = rows.join(carry, part, "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry_prev"))
     nxt = F.coalesce(F.col("_next"), F.col("_carry_next"))
     filled = F.when(F.col("is_obs") == 1, F.col("value")).otherwise(
@@ -152,7 +152,7 @@ def on_grid(means: DataFrame, spans_from: DataFrame, minutes: int = config.BIN_M
     """Bin means (network_id, signal, ts, value) completed to every bin of the network's grid
     for every series of ``spans_from``; bins without a mean are null."""
     grid = network_spans(spans_from).select("network_id", F.explode(bin_grid("first_ts", "last_ts", minutes)).alias("ts"))
-    cells = grid.join(broadcast_if_small(series_list(spans_from)), "network_id")
+    cells = grid.join(series_list(spans_from), "network_id")
     return cells.join(means, ["network_id", "signal", "ts"], "left").select("network_id", "signal", "ts", "value")
 
 
@@ -161,14 +161,16 @@ def resample_mean(raw: DataFrame, minutes: int = config.BIN_MINUTES) -> DataFram
     return bin_series(raw, raw, minutes)
 
 
-def resampled_series(raw: DataFrame, methods: DataFrame, minutes: int = config.BIN_MINUTES) -> DataFrame:
+def resampled_series(
+    raw: DataFrame, methods: DataFrame, minutes: int = config.BIN_MINUTES, cached: list | None = None
+) -> DataFrame:
     """The regular series: gap-filled on the network timeline, then averaged into bins.
 
     Computed from the gaps between observations (see ``segments``) rather than from one row per
     signal and timeline timestamp; ``resampled_series_dense`` is the direct form."""
     from .segments import resampled_by_segments
 
-    return resampled_by_segments(raw, methods, minutes)
+    return resampled_by_segments(raw, methods, minutes, cached=cached)
 
 
 def resampled_series_dense(raw: DataFrame, methods: DataFrame, minutes: int = config.BIN_MINUTES) -> DataFrame:

@@ -288,3 +288,9 @@ def warehouse_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_restart(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.extract(spark, folder, run_dir(spark, "extract"))
+
+
+def resample_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.upsert import resample_upsert as run_upsert
+
+    return run_upsert(spark, folder, run_dir(spark, "upsert"))
