@@ -7,8 +7,8 @@ filled values, and between two observations a fill is a simple function of posit
 
 * linear by position: the sum over positions x..y is n·v0 + (v1 - v0)·Σ(p - p0)/(p1 - p0), with
   Σ(p - p0) = n·((x - p0) + (y - p0))/2;
-* linear by time: the same with Σ(t - t0), taken from running sums of timestamps over the
-  timeline (exact, in decimal microseconds);
+* linear by time: the same with Σ(t - t0), taken from running sums of timestamps within each
+  hour of the timeline (exact in 64-bit integers);
 * forward, backward and zero-order holds: n·v0 or n·v1.
 
 So each pair of consecutive observations becomes one piece per bin it spans, and the timeline
@@ -26,60 +26,66 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.columns import MICROS_PER_HOUR, bin_grid, bin_start, micros
+from ..functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, bin_grid, bin_start, micros
 from ..functions.sequence import time_block, with_previous
 from .ingest import series_list
 from .timeline import fill_gaps, on_grid
 
-_EXACT = "decimal(38,0)"
 _HOLD_AFTER_LAST = ("linear", "time", "ffill", "pad")
 
 
 def ranked_timeline(raw: DataFrame, block_micros: int = MICROS_PER_HOUR) -> DataFrame:
-    """Distinct timestamps per network with position and running sum of microseconds ``ct``
-    (sum over positions up to and including this one), ranked block by block."""
+    """Distinct timestamps per network with their position, ranked block by block, and
+    ``ctb``: the running sum, within the block, of microseconds since the block's start (this
+    timestamp included). Partial sums of times inside a bin are differences of ``ctb``; they stay
+    far below 2^53, so they are exact in 64-bit integers and doubles."""
     tl = (
         raw.select("network_id", "ts")
         .withColumn("block", time_block("ts", block_micros))
         .repartition("network_id", "block")
         .distinct()
-        .withColumn("t_us", micros("ts"))
+        .withColumn("t_rel", micros("ts") - F.col("block") * F.lit(block_micros))
     )
     w = Window.partitionBy("network_id", "block").orderBy("ts")
     ranked = tl.withColumn("_r", F.row_number().over(w)).withColumn(
-        "_c", F.sum(F.col("t_us").cast(_EXACT)).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    sizes = tl.groupBy("network_id", "block").agg(
-        F.count(F.lit(1)).alias("_size"), F.sum(F.col("t_us").cast(_EXACT)).alias("_csum")
+        "ctb", F.sum("t_rel").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
+    sizes = tl.groupBy("network_id", "block").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy("network_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "network_id",
-        "block",
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_po"),
-        F.coalesce(F.sum("_csum").over(before), F.lit(0).cast(_EXACT)).alias("_co"),
+        "network_id", "block", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_po")
     )
     return ranked.join(offsets, ["network_id", "block"]).select(
         "network_id",
         "ts",
         "block",
-        "t_us",
+        "t_rel",
+        (F.col("block") * F.lit(block_micros) + F.col("t_rel")).alias("t_us"),
         (F.col("_po") + F.col("_r")).cast("long").alias("position"),
-        (F.col("_co") + F.col("_c")).cast(_EXACT).alias("ct"),
+        F.col("ctb").cast("long").alias("ctb"),
     )
 
 
 def _timeline_bins(tl: DataFrame, minutes: int) -> DataFrame:
-    """Per network and bin: first and last position and the running time sums before the first
-    and at the last position of the bin."""
+    """Per network and bin: its block, first and last position, and the block running time sums
+    just before its first and at its last position."""
     return tl.groupBy("network_id", bin_start("ts", minutes).alias("bin")).agg(
+        F.first("block").alias("bin_block"),
         F.min("position").alias("fp"),
         F.max("position").alias("lp"),
-        F.min(F.col("ct") - F.col("t_us").cast(_EXACT)).alias("ct_before"),
-        F.max("ct").alias("ct_last"),
+        F.min(F.col("ctb") - F.col("t_rel")).alias("ct_before"),
+        F.max("ctb").alias("ct_last"),
     )
 
 
+def _block_for(minutes: int, block_micros: int) -> int:
+    """A block length that bins of ``minutes`` nest in."""
+    width = minutes * MICROS_PER_MINUTE
+    if block_micros % width == 0 and MICROS_PER_DAY % block_micros == 0 and MICROS_PER_DAY % width == 0:
+        return block_micros
+    return MICROS_PER_DAY
+
+
 def _piece_sum(method, n, v0, v1, p_rel_sum, t_rel_sum, p_span, t_span):
     """Sum of the filled values of ``n`` interior positions of a gap between (p0, t0, v0) and
     (p1, t1, v1); ``p_rel_sum`` and ``t_rel_sum`` are Σ(p - p0) and Σ(t - t0) over them."""
@@ -110,6 +116,7 @@ def resampled_by_segments(
         series = series.withColumn("method", F.lit(None).cast("string"))
     series = series.select("network_id", "signal", F.coalesce("method", F.lit("linear")).alias("method"))
 
+    block_micros = _block_for(minutes, block_micros)
     tl = ranked_timeline(raw, block_micros).persist(StorageLevel.MEMORY_AND_DISK)
     bins = _timeline_bins(tl, minutes)
     obs = (
@@ -128,13 +135,13 @@ def resampled_by_segments(
     )
 
     # Interior of each gap between consecutive observations, split by bin.
-    paired = with_previous(segmented, ["network_id", "signal"], "ts", "block", ["position", "t_us", "ct", "value"])
+    paired = with_previous(segmented, ["network_id", "signal"], "ts", "block", ["position", "t_us", "ctb", "value"])
     gaps = paired.where(F.col("prev_position").isNotNull() & (F.col("position") - F.col("prev_position") > 1))
     gaps = gaps.select(
         "network_id", "signal", "method",
-        F.col("prev_position").alias("p0"), F.col("prev_t_us").alias("t0"), F.col("prev_ct").alias("ct0"),
+        F.col("prev_position").alias("p0"), F.col("prev_t_us").alias("t0"), F.col("prev_ctb").alias("ct0"),
         F.col("prev_value").alias("v0"),
-        F.col("position").alias("p1"), F.col("t_us").alias("t1"), F.col("ct").alias("ct1"), F.col("value").alias("v1"),
+        F.col("position").alias("p1"), F.col("t_us").alias("t1"), F.col("ctb").alias("ct1"), F.col("value").alias("v1"),
         F.explode(bin_grid(F.timestamp_add("MICROSECOND", F.col("prev_t_us"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")),
                            "ts", minutes)).alias("bin"),
     ).join(bins, ["network_id", "bin"])
@@ -142,9 +149,12 @@ def resampled_by_segments(
     y = F.least(F.col("p1") - 1, F.col("lp"))
     gaps = gaps.withColumn("x", x).withColumn("y", y).where(F.col("x") <= F.col("y"))
     n = (F.col("y") - F.col("x") + 1)
-    ct_x = F.when(F.col("x") == F.col("p0") + 1, F.col("ct0")).otherwise(F.col("ct_before"))
-    ct_y = F.when(F.col("y") == F.col("p1") - 1, F.col("ct1") - F.col("t1").cast(_EXACT)).otherwise(F.col("ct_last"))
-    t_rel = ((ct_y - ct_x) - n.cast(_EXACT) * F.col("t0").cast(_EXACT)).cast("double")
+    # Σ (t - block start) over x..y, all inside one bin and so one block; an observation that
+    # bounds the piece lies in the same bin unless the piece starts or ends at the bin's edge.
+    block_start = F.col("bin_block") * F.lit(block_micros)
+    ct_x = F.when(F.col("x") == F.col("fp"), F.col("ct_before")).otherwise(F.col("ct0"))
+    ct_y = F.when(F.col("y") == F.col("lp"), F.col("ct_last")).otherwise(F.col("ct1") - (F.col("t1") - block_start))
+    t_rel = ((ct_y - ct_x) - n * (F.col("t0") - block_start)).cast("double")
     p_rel = n.cast("double") * ((F.col("x") - F.col("p0")) + (F.col("y") - F.col("p0"))).cast("double") / 2.0
     interior = gaps.select(
         "network_id", "signal", "bin",
