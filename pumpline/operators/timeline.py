@@ -80,7 +80,10 @@ def fill_gaps(
         series = series.join(methods, ["network_id", "signal"], "left")
     else:
         series = series.withColumn("method", F.lit(None).cast("string"))
-    series = series.select("network_id", "signal", F.coalesce("method", F.lit("linear")).alias("method"))
+    # Joined on network_id alone, a key that can be hot: always broadcast after the size check.
+    series = broadcast_if_small(
+        series.select("network_id", "signal", F.coalesce("method", F.lit("linear")).alias("method"))
+    )
 
     observed = obs.join(series, ["network_id", "signal"]).select(
         "network_id", "signal", "method", "ts", "block", "position", "t_us", "value", F.lit(1).alias("is_obs")
@@ -152,7 +155,7 @@ def on_grid(means: DataFrame, spans_from: DataFrame, minutes: int = config.BIN_M
     """Bin means (network_id, signal, ts, value) completed to every bin of the network's grid
     for every series of ``spans_from``; bins without a mean are null."""
     grid = network_spans(spans_from).select("network_id", F.explode(bin_grid("first_ts", "last_ts", minutes)).alias("ts"))
-    cells = grid.join(series_list(spans_from), "network_id")
+    cells = grid.join(broadcast_if_small(series_list(spans_from)), "network_id")
     return cells.join(means, ["network_id", "signal", "ts"], "left").select("network_id", "signal", "ts", "value")
 
 
