@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 )
 
 from .. import config, schemas
-from ..functions.columns import bin_start, hour_start
+from ..functions.columns import MICROS_PER_DAY, hour_start
 from ..functions.joins import broadcast_if_small
 from ..operators import ingest
 from ..sources.catalog import area_members, signal_kinds
@@ -172,29 +172,53 @@ _BIN_OUT = StructType(
 _STATE_COLUMNS = [f.name for f in _BIN_STATE.fields]
 
 
-def _bin_value(rows: pd.DataFrame) -> float:
-    """Σ sign · (mean over timestamps of the mean of the distinct values at each timestamp)."""
-    per_ts = rows.groupby(["member", "sign", "ts_us"], sort=False)["value"].mean().reset_index()
-    per_member = per_ts.groupby(["member", "sign"], sort=False)["value"].mean().reset_index()
-    return float(np.sum(per_member["sign"].to_numpy() * per_member["value"].to_numpy()))
+def _bin_values(rows: pd.DataFrame) -> pd.DataFrame:
+    """Per bin: Σ sign · (mean over timestamps of the mean of the distinct values at each
+    timestamp)."""
+    per_ts = rows.groupby(["bin_us", "member", "sign", "ts_us"], sort=False)["value"].mean().reset_index()
+    per_member = per_ts.groupby(["bin_us", "member", "sign"], sort=False)["value"].mean().reset_index()
+    per_member["value"] = per_member["sign"] * per_member["value"]
+    return per_member.groupby("bin_us", sort=False)["value"].sum().reset_index()
 
 
-def _update_bin(key, batches, state):
-    """Merge a bin's new readings into its distinct readings and emit the bin's new value."""
-    network_id, group_key, ts = key
-    frames = [b[_STATE_COLUMNS] for b in batches]
+def _bin_of(ts_us: pd.Series, bin_us: int) -> pd.Series:
+    """Start of the bin holding each time; bins restart at midnight."""
+    since_midnight = ts_us % MICROS_PER_DAY
+    return ts_us - since_midnight % bin_us
+
+
+def _update_day(key, batches, state, bin_us: int):
+    """Merge one (network, key, day)'s new readings into its distinct readings and emit the new
+    value of every bin that received readings."""
+    network_id, group_key, _day = key
+    new = pd.concat([b[_STATE_COLUMNS] for b in batches], ignore_index=True)
+    frames = [new]
     if state.exists:
         frames.insert(0, pd.DataFrame(dict(zip(_STATE_COLUMNS, (list(v) for v in state.get)))))
     rows = pd.concat(frames, ignore_index=True).drop_duplicates(ignore_index=True)
     state.update(tuple(rows[c].tolist() for c in _STATE_COLUMNS))
-    yield pd.DataFrame({"network_id": [network_id], "key": [group_key], "ts": [ts], "value": [_bin_value(rows)]})
+    rows["bin_us"] = _bin_of(rows["ts_us"], bin_us)
+    changed = set(_bin_of(new["ts_us"], bin_us).tolist())
+    values = _bin_values(rows[rows["bin_us"].isin(changed)])
+    yield pd.DataFrame(
+        {
+            "network_id": network_id,
+            "key": group_key,
+            "ts": pd.to_datetime(values["bin_us"], unit="us"),
+            "value": values["value"].astype(float),
+        }
+    )
 
 
 def _bin_stream(rows: DataFrame, minutes: int) -> DataFrame:
+    """Per (network, key, day) state of distinct readings; emits updated bin values. One state
+    per day keeps the number of pandas calls low while each state stays bounded by a day of
+    readings."""
+    bin_us = minutes * 60 * 1_000_000
     prepared = rows.where(F.col("value").isNotNull()).select(
         "network_id",
         "key",
-        bin_start("ts", minutes).alias("bin"),
+        F.to_date("ts").alias("day"),
         "member",
         F.col("sign").cast("double").alias("sign"),
         "signal_id",
@@ -202,8 +226,12 @@ def _bin_stream(rows: DataFrame, minutes: int) -> DataFrame:
         "value",
         F.datediff("loaded_on", F.lit("1970-01-01")).cast("int").alias("loaded_on"),
     )
-    return prepared.groupBy("network_id", "key", "bin").applyInPandasWithState(
-        _update_bin, _BIN_OUT, _BIN_STATE, "update", GroupStateTimeout.NoTimeout
+
+    def update(key, batches, state):
+        return _update_day(key, batches, state, bin_us)
+
+    return prepared.groupBy("network_id", "key", "day").applyInPandasWithState(
+        update, _BIN_OUT, _BIN_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
