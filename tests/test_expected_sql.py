@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement returns the same rows as DuckDB running it."""
+"""Each job with an expected-result SQL statement returns the same rows as DuckDB running it."""
 
 import pytest
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, name, job, sql):
+def test_matches_expected_sql(spark, data_root, scale, name, job, sql):
     folder = f"{data_root}/{scale}"
     actual = job(spark, folder).toPandas()
     expected = duckdb_result(folder, sql)
