@@ -67,7 +67,7 @@ def complete_cases(aligned: DataFrame, start=config.MODEL_START, end=config.MODE
     return complete_snapshots(aligned, start, end).select("network_id", "ts")
 
 
-# Expected results as DuckDB SQL:  the area balance over raw 15-minute means (no gap filling).
+# Expected results as DuckDB SQL: the area balance over raw 15-minute means (no gap filling).
 AREA_NET_CONSUMPTION_SQL = f"""
 WITH {RAW_BINS_CTE},
 members AS (

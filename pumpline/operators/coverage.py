@@ -171,7 +171,7 @@ def approx_value_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-# Expected results as DuckDB SQL:  the coverage reports, built on the raw series of the ingest SQL.
+# Expected results as DuckDB SQL: the coverage reports, built on the raw series of the ingest SQL.
 _HOURLY_CTE = """
 spans AS (SELECT network_id, date_trunc('hour', min(ts)) AS lo, date_trunc('hour', max(ts)) AS hi
           FROM raw GROUP BY network_id),

@@ -149,7 +149,7 @@ def late_readings(measurements: DataFrame) -> DataFrame:
     )
 
 
-# Expected results as DuckDB SQL (over the input tables registered as views) stating what the jobs above
+# Expected results as DuckDB SQL, over the input tables registered as views, stating what the jobs above
 # return; the test suite compares each job with it.
 NAMED_READINGS_CTE = """
 catalog_tags AS (

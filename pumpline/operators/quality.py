@@ -141,7 +141,7 @@ def signal_health(raw: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-# Expected results as DuckDB SQL:  the stuck-value report over the ingest SQL's raw series.
+# Expected results as DuckDB SQL: the stuck-value report over the ingest SQL's raw series.
 STUCK_EPISODES_SQL = f"""
 WITH {NAMED_READINGS_CTE},
 marked AS (

@@ -187,7 +187,7 @@ def time_range(series: DataFrame, start=config.MODEL_START, end=config.MODEL_END
     return series.where((F.col("ts") > lo) & (F.col("ts") < hi))
 
 
-# Expected results as DuckDB SQL:  resampling without gap filling, built on the ingest SQL's raw series.
+# Expected results as DuckDB SQL: resampling without gap filling, built on the ingest SQL's raw series.
 RAW_BINS_CTE = f"""
 {NAMED_READINGS_CTE},
 spans AS (SELECT network_id, time_bucket(INTERVAL 15 MINUTE, min(ts)) AS lo,

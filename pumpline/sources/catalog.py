@@ -78,7 +78,7 @@ def exclusion_scan(exclusions: DataFrame) -> DataFrame:
     )
 
 
-# Expected results as DuckDB SQL:  the catalog and exclusion scans.
+# Expected results as DuckDB SQL: the catalog and exclusion scans.
 CATALOG_SCAN_SQL = """
 WITH versions AS (
     SELECT DISTINCT network_id, tag, signal, kind, source_area, destination_area, interpolation FROM tag_catalog
