@@ -98,3 +98,49 @@ def test_model_chain_matches_pandas(run):
         assert row.measured == pytest.approx(snap[point.point_pressure])
         checked += 1
     assert checked > 0
+
+
+def test_band_matches_pandas(run):
+    preds = run.predictions.toPandas()
+    limits = run.limits.toPandas().set_index(["network_id", "point", "ts"])
+    params_got = run.band_parameters.toPandas().set_index(["network_id", "point", "class_id"])
+    checked = 0
+    for (net, point), g in preds[preds.predicted.notna()].groupby(["network_id", "point"]):
+        g = g.copy()
+        g["factor"] = np.where(
+            (g.predicted != 0) & g.measured.notna(), (g.predicted - g.measured) / g.predicted.where(g.predicted != 0), np.nan
+        )
+        f = g[g.factor.notna()].sort_values(["predicted", "ts"]).reset_index(drop=True)
+        if len(f) == 0:
+            continue
+        size = int(np.ceil(len(f) / 5))
+        f["class_id"] = f.index // size
+        params = f.groupby("class_id").agg(
+            avg_prediction=("predicted", "mean"),
+            avg_factor=("factor", "mean"),
+            p95=("factor", lambda v: np.percentile(v, 95)),
+            p5=("factor", lambda v: np.percentile(v, 5)),
+        )
+        params["spread_low"] = params.p95 - params.avg_factor
+        params["spread_high"] = params.p5 - params.avg_factor
+        for cid, p in params.iterrows():
+            got = params_got.loc[(net, point, cid)]
+            assert got["avg_factor"] == pytest.approx(p.avg_factor, abs=1e-12)
+            assert got["spread_low"] == pytest.approx(p.spread_low, abs=1e-12)
+        data = g[["ts", "predicted"]].assign(value=g.predicted, is_class=0, class_id=-1)
+        cls = params.reset_index().assign(value=lambda d: d.avg_prediction, is_class=1, ts=pd.NaT)
+        merged = pd.concat([data, cls], ignore_index=True).sort_values(
+            ["value", "is_class", "ts", "class_id"], na_position="last"
+        ).reset_index(drop=True)
+        merged["pos"] = np.arange(1, len(merged) + 1)
+        anchors = merged[merged.is_class == 1]
+        for col in ("avg_factor", "spread_low", "spread_high"):
+            merged[col] = np.interp(merged.pos, anchors.pos, anchors[col])
+        for row in merged[merged.is_class == 0].itertuples():
+            got = limits.loc[(net, point, row.ts)]
+            low = row.predicted * (row.avg_factor + row.spread_low)
+            high = row.predicted * (row.avg_factor + row.spread_high)
+            assert got["limit_low"] == pytest.approx(low, rel=1e-9, abs=1e-9)
+            assert got["limit_high"] == pytest.approx(high, rel=1e-9, abs=1e-9)
+            checked += 1
+    assert checked > 0
