@@ -37,17 +37,15 @@ def local_session(
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for stage tables and checkpoints.
 
-    Reads ``pumpline.work.dir``, then ``spark.checkpoint.dir``. Only when neither is set, as in a
-    bare local session, a fresh local folder is made and registered as the checkpoint folder.
-    """
+    Reads ``pumpline.work.dir``, then ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder). Only when none is set, as in a bare local session, a fresh local folder is made and
+    registered as the checkpoint folder."""
     configured = spark.conf.get("pumpline.work.dir", None)
     if configured:
         return configured.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not checkpoint:
         checkpoint = tempfile.mkdtemp(prefix="pumpline-")
-        spark.conf.set("spark.checkpoint.dir", checkpoint)
-    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint)
     return checkpoint.rstrip("/") + "/pumpline"
 
