@@ -97,17 +97,17 @@ def quality_votes(documents: DataFrame, least_words: int = 50, most_repeats: int
     n_dup_lines, n_repeat_words`` (words in runs of three that the text has twice or more),
     ``base_failed`` (fewer than ``least_words`` words, or more than ``most_repeats`` per cent of
     them repeated), ``quality`` (posterior probability of a good text) and ``kept``. A null text
-    has no words. The accuracies come from the vote patterns of all texts, of which there are at
-    most 3 to the number of rules."""
+    has no words. The accuracies come from the vote patterns of all texts that pass the base limits,
+    of which there are at most 3 to the number of rules."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counted = stored(map_batches(rows, text_counts, ", ".join(["doc_id long", *(f"{c} long" for c in COUNTS)]), "text"), "text-counts")
     rules = [v.alias(f"v{i}") for i, v in enumerate(votes())]
-    patterns = counted.where("n_words > 0").groupBy(*rules).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    failed = (F.col("n_words") < least_words) | (F.lit(100) * F.col("n_repeat_words") > most_repeats * F.col("n_words"))
+    patterns = counted.where(~failed).groupBy(*rules).agg(F.count(F.lit(1)).alias("n")).toPandas()
     yes, no, prior = estimate(patterns.iloc[:, :-1].to_numpy(float), patterns["n"].to_numpy(float))
     odds = F.lit(prior)
     for vote, a, b in zip(votes(), yes, no, strict=True):
         odds = odds + F.when(vote > 0, float(a)).when(vote < 0, float(b)).otherwise(0.0)
-    failed = (F.col("n_words") < least_words) | (F.lit(100) * F.col("n_repeat_words") > most_repeats * F.col("n_words"))
     quality = F.lit(1.0) / (F.lit(1.0) + F.exp(-odds))
     return counted.select("doc_id", *COUNTS[:5], failed.alias("base_failed"), quality.alias("quality")).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)
