@@ -133,10 +133,12 @@ class Trees:
 
 def boost(x: np.ndarray, y: np.ndarray, trees: int = 80, rate: float = 0.15, bins: int = 64) -> Trees:
     """Fit trees to the log loss by second-order steps on binned features."""
-    edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins)[1:-1], method="lower")) for c in x.T]
-    binned = np.stack([np.searchsorted(e, c) for e, c in zip(edges, x.T, strict=True)], axis=1)  # bin > i: value > edge i
     start = float(np.log((y.sum() + 0.5) / ((1 - y).sum() + 0.5)))
     split, above, leaf = np.zeros((trees, 7), np.int64), np.full((trees, 7), np.inf), np.zeros((trees, 8))
+    if not trees or not len(y):
+        return Trees(start, split, above, leaf)
+    edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins)[1:-1], method="lower")) for c in x.T]
+    binned = np.stack([np.searchsorted(e, c) for e, c in zip(edges, x.T, strict=True)], axis=1)  # bin > i: value > edge i
     margin = np.full(len(y), start)
     for t in range(trees):
         p = 1 / (1 + np.exp(-margin))
