@@ -181,7 +181,7 @@ def decode_ids(ids: np.ndarray, offsets: np.ndarray, table: tuple[np.ndarray, np
     return data[_ragged(begin[ids], sizes)], total[offsets]
 
 
-def encode(documents: DataFrame, pieces: Pieces, size: int = 1 << 20) -> DataFrame:
+def encode(documents: DataFrame, pieces: Pieces, size: int = 1 << 19) -> DataFrame:
     """The pieces of each whole text: ``doc_id, ids, n_tokens`` and ``restored``.
 
     ``restored`` tells whether decoding the ids gives the very text back. White space and the mark

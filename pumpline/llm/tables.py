@@ -34,7 +34,7 @@ def sample_by_class(df: DataFrame, label: str, key: Column, per_class: int) -> D
 
 
 def map_batches(
-    df: DataFrame, rows: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType, column: str, size: int = 1 << 20
+    df: DataFrame, rows: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType, column: str, size: int = 1 << 19
 ) -> DataFrame:
     """Apply ``rows`` to slices of about ``size`` bytes of the text column."""
     from .text import slices
