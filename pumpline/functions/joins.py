@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that is shipped to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
+# Parts into which the rows of one key are dealt.
+PARTS = 16
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension for a broadcast join only after checking its size.
+def spread_join(rows: DataFrame, other: DataFrame, key: str, by: str) -> DataFrame:
+    """Inner join on a key with few values, of which one may hold most rows.
 
-    The table is cached while it is counted, so the check and the broadcast compute it once;
-    at most ``max_rows + 1`` rows are counted. A larger table is released and left to the
-    planner, which shuffles both sides (or converts to a broadcast at run time if it turns out
-    small after all).
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    ``rows`` are dealt into parts by a second column and ``other`` is repeated for each part, so a
+    hot key is spread over tasks. The planner is free to broadcast ``other`` where it is small."""
+    left = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int"))
+    right = other.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return left.join(right, [key, "_part"]).drop("_part")

@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.columns import ntz_literal
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import spread_join
 from ..sources.catalog import area_members
 from .timeline import RAW_BINS_CTE
 
 
 def flow_balance(series: DataFrame, tag_catalog: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per network, area and bin of the network's series grid: inflow minus outflow."""
-    members = broadcast_if_small(area_members(tag_catalog))
+    members = area_members(tag_catalog)
     contributions = (
         series.join(members, ["network_id", "signal"])
         .groupBy("network_id", "area", "ts")
         .agg(F.sum(F.col("sign") * F.coalesce(F.col("value"), F.lit(0.0))).alias("value"))
     )
     grid = series.select("network_id", "ts").distinct()
-    area_list = broadcast_if_small(areas.select("network_id", "area", "balance_signal").distinct())
+    area_list = areas.select("network_id", "area", "balance_signal").distinct()
     return (
-        grid.join(area_list, "network_id")
+        spread_join(grid, area_list, "network_id", "ts")
         .join(contributions, ["network_id", "area", "ts"], "left")
         .select(
             "network_id", "area", "balance_signal", "ts", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")

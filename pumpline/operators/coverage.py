@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.columns import MICROS_PER_HOUR, bin_grid, hour_start, seconds_between
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import spread_join
 from ..functions.sequence import time_block, with_previous
 from ..functions.stats import exact_percentiles
 from .ingest import NAMED_READINGS_CTE, series_list
@@ -22,12 +22,13 @@ def network_spans(series: DataFrame) -> DataFrame:
 def hour_grid(series: DataFrame) -> DataFrame:
     """(network_id, ts) for every hour from the hour of a network's first timestamp to that of
     its last."""
-    return network_spans(series).select("network_id", F.explode(bin_grid("first_ts", "last_ts", 60)).alias("ts"))
+    hours = network_spans(series).select("network_id", F.explode(bin_grid("first_ts", "last_ts", 60)).alias("ts"))
+    return hours.repartition("network_id", "ts")
 
 
 def _hourly(raw: DataFrame, signals: DataFrame) -> DataFrame:
     counts = raw.groupBy("network_id", "signal", hour_start("ts").alias("ts")).agg(F.count(F.lit(1)).alias("n"))
-    cells = hour_grid(raw).join(broadcast_if_small(signals), "network_id")
+    cells = spread_join(hour_grid(raw), signals, "network_id", "ts")
     return cells.join(counts, ["network_id", "signal", "ts"], "left").select(
         "network_id", "signal", "ts", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null
-from ..functions.joins import broadcast_if_small
 from ..sources.catalog import catalog_status, signal_kinds
 
 
@@ -23,7 +22,7 @@ def clean_measurements(measurements: DataFrame) -> DataFrame:
 def dimension_join(measurements: DataFrame, signals: DataFrame) -> DataFrame:
     """Attach each reading's tag and network from the transmitter dimension (inner join on
     signal_id; readings of unknown transmitters are dropped, repeats kept)."""
-    dim = broadcast_if_small(signals.select("signal_id", "tag", "network_id"))
+    dim = signals.select("signal_id", "tag", "network_id")
     readings = clean_measurements(measurements).drop("network_id")
     return readings.join(dim, "signal_id", "inner").select(
         "signal_id", "tag", "network_id", "ts", "value", "loaded_on"
@@ -33,15 +32,16 @@ def dimension_join(measurements: DataFrame, signals: DataFrame) -> DataFrame:
 def catalogued_readings(measurements: DataFrame, signals: DataFrame, tag_catalog: DataFrame) -> DataFrame:
     """Readings whose tag is catalogued in their network (exact match), one row per source row,
     with the catalog's signal name; ``signal`` is null for an ambiguous tag."""
-    keys = broadcast_if_small(catalog_status(tag_catalog).select("network_id", "tag", "signal"))
+    keys = catalog_status(tag_catalog).select("network_id", "tag", "signal")
     return dimension_join(measurements, signals).join(keys, ["network_id", "tag"], "inner").select(
         "network_id", "signal_id", "tag", "signal", "ts", "value", "loaded_on"
     )
 
 
 def tag_filter(measurements: DataFrame, signals: DataFrame, tag_catalog: DataFrame) -> DataFrame:
-    """The measurements rows whose tag is in the catalog of their network."""
-    return catalogued_readings(measurements, signals, tag_catalog).select(
+    """The measurements rows whose tag is in the catalog of their transmitter's network, as they are."""
+    known = signals.join(tag_catalog.select("network_id", "tag").distinct(), ["network_id", "tag"], "left_semi")
+    return clean_measurements(measurements).join(known, "signal_id", "left_semi").select(
         "network_id", "signal_id", "ts", "value", "loaded_on"
     )
 
@@ -91,7 +91,7 @@ def uncatalogued_tags(measurements: DataFrame, signals: DataFrame, tag_catalog:
         F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     per_tag = (
-        per_id.join(broadcast_if_small(signals.select("signal_id", "tag", "network_id")), "signal_id")
+        per_id.join(signals.select("signal_id", "tag", "network_id"), "signal_id")
         .groupBy("network_id", "tag")
         .agg(F.sum("n_rows").alias("n_rows"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
     )
@@ -179,9 +179,10 @@ SELECT m.signal_id, s.tag, s.network_id, m.ts,
 FROM measurements m JOIN signals s ON s.signal_id = m.signal_id
 """
 
-TAG_FILTER_SQL = f"""
-WITH {NAMED_READINGS_CTE}
-SELECT network_id, signal_id, ts, value, loaded_on FROM catalogued
+TAG_FILTER_SQL = """
+SELECT network_id, signal_id, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, loaded_on
+FROM measurements
+WHERE signal_id IN (SELECT s.signal_id FROM signals s JOIN tag_catalog c ON s.network_id = c.network_id AND s.tag = c.tag)
 """
 
 TAG_RENAME_SQL = f"""

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.columns import MICROS_PER_HOUR, close
-from ..functions.joins import broadcast_if_small
 from ..functions.sequence import time_block, with_previous, with_run_start
 from .ingest import NAMED_READINGS_CTE
 
@@ -33,7 +32,7 @@ def constant_flags(series: DataFrame, tolerance: float = config.TOLERANCE) -> Da
 
 
 def _with_kind(series: DataFrame, kinds: DataFrame) -> DataFrame:
-    return series.join(broadcast_if_small(kinds), ["network_id", "signal"], "left")
+    return series.join(kinds, ["network_id", "signal"], "left")
 
 
 def _range_code(kind, value, lower: float, upper: float, pressure_kind: str):

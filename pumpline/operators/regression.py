@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from .. import config
-from ..functions.joins import broadcast_if_small
 
 _SOLUTION = StructType(
     [
@@ -108,7 +107,7 @@ def modelled_drop(coefficients, intercept, features):
 
 def fit_metrics(training: DataFrame, solutions: DataFrame, tolerance: float = config.TOLERANCE) -> DataFrame:
     """In-sample n, MSE, RMSE and R² of every fit, from the residuals over its training rows."""
-    coef = broadcast_if_small(solutions.where(F.col("n") > 0).select("network_id", "fit_name", "intercept", "coefficients"))
+    coef = solutions.where(F.col("n") > 0).select("network_id", "fit_name", "intercept", "coefficients")
     res = training.join(coef, ["network_id", "fit_name"]).select(
         "network_id", "fit_name", "target",
         (F.col("target") - modelled_drop(F.col("coefficients"), F.col("intercept"), F.col("features"))).alias("r"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.columns import MICROS_PER_HOUR, bin_grid, bin_start, micros, ntz_literal
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import spread_join
 from ..functions.sequence import time_block, with_position
 from .coverage import network_spans
 from .ingest import NAMED_READINGS_CTE, series_list
@@ -80,15 +80,12 @@ def fill_gaps(
         series = series.join(methods, ["network_id", "signal"], "left")
     else:
         series = series.withColumn("method", F.lit(None).cast("string"))
-    # Joined on network_id alone, a key that can be hot: always broadcast after the size check.
-    series = broadcast_if_small(
-        series.select("network_id", "signal", F.coalesce("method", F.lit("linear")).alias("method"))
-    )
+    series = series.select("network_id", "signal", F.coalesce("method", F.lit("linear")).alias("method"))
 
     observed = obs.join(series, ["network_id", "signal"]).select(
         "network_id", "signal", "method", "ts", "block", "position", "t_us", "value", F.lit(1).alias("is_obs")
     )
-    slots = tl.join(series, "network_id").select(
+    slots = spread_join(tl, series, "network_id", "ts").select(
         "network_id", "signal", "method", "ts", "block", "position", "t_us",
         F.lit(None).cast("double").alias("value"), F.lit(0).alias("is_obs"),
     )
@@ -155,7 +152,7 @@ def on_grid(means: DataFrame, spans_from: DataFrame, minutes: int = config.BIN_M
     """Bin means (network_id, signal, ts, value) completed to every bin of the network's grid
     for every series of ``spans_from``; bins without a mean are null."""
     grid = network_spans(spans_from).select("network_id", F.explode(bin_grid("first_ts", "last_ts", minutes)).alias("ts"))
-    cells = grid.join(broadcast_if_small(series_list(spans_from)), "network_id")
+    cells = spread_join(grid.repartition("network_id", "ts"), series_list(spans_from), "network_id", "ts")
     return cells.join(means, ["network_id", "signal", "ts"], "left").select("network_id", "signal", "ts", "value")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import spread_join
 
 
 def _lookup(vals: Column, name) -> Column:
@@ -23,8 +23,7 @@ def _lookup(vals: Column, name) -> Column:
 def fit_rows(snapshots: DataFrame, grid: DataFrame) -> DataFrame:
     """One row per fit whose signals all have series and complete timestamp: raw feature values
     ``xs``, squared ``features``, ``target``, both pressures and the point's flow."""
-    fits = broadcast_if_small(grid)
-    rows = snapshots.join(fits, "network_id")
+    rows = spread_join(snapshots, grid, "network_id", "ts")
     xs = F.transform("features", lambda name: F.try_element_at(F.col("vals"), name))
     rows = rows.select(
         "network_id", "fit_name", "point", "station", "station_order", "regime", "min_flow", "ts",
@@ -47,11 +46,11 @@ def drop_features(rows: DataFrame) -> DataFrame:
 def regime_filter(snapshots: DataFrame, points: DataFrame) -> DataFrame:
     """Complete rows of points with a flow meter and a minimum flow, classified Flow (above the
     minimum) or ZeroFlow (below); rows exactly at the minimum belong to neither."""
-    p = broadcast_if_small(
+    p = (
         points.distinct().where(F.col("flow_signal").isNotNull() & F.col("min_flow").isNotNull())
         .select("network_id", "point", "flow_signal", "min_flow")
     )
-    rows = snapshots.join(p, "network_id").select(
+    rows = spread_join(snapshots, p, "network_id", "ts").select(
         "network_id", "point", "ts", _lookup(F.col("vals"), "flow_signal").alias("flow"), "min_flow"
     )
     regime = F.when(F.col("flow") > F.col("min_flow"), F.lit(config.FLOW)).when(

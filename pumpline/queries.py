@@ -15,7 +15,7 @@ from .plans.stages import NetworkRun
 from .sources import catalog as catalog_source
 from .session import run_dir
 from .sources import warehouse
-from .sources.tables import Inputs
+from .sources.tables import Inputs, write_table
 
 SERIES_COLUMNS = ["network_id", "signal", "ts", "value"]
 
@@ -221,7 +221,7 @@ def best_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_report(spark: SparkSession, folder: str) -> DataFrame:
     r = _run(spark, folder)
-    return regression.fit_report(r.grid, r.solutions, r.metrics, r.best)
+    return write_table(regression.fit_report(r.grid, r.solutions, r.metrics, r.best), f"{r.stage_dir}/fit_report")
 
 
 def predict_single(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +233,8 @@ def predict_by_regime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prediction_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).prediction_table
+    r = _run(spark, folder)
+    return write_table(r.prediction_table, f"{r.stage_dir}/prediction_table", ["network_id", "point"])
 
 
 def prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +251,8 @@ def prediction_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def band_parameters(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).band_parameters
+    r = _run(spark, folder)
+    return write_table(r.band_parameters, f"{r.stage_dir}/band_parameters", ["network_id", "point"])
 
 
 def approx_band_parameters(spark: SparkSession, folder: str) -> DataFrame:

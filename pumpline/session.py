@@ -45,6 +45,8 @@ def work_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not checkpoint:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         checkpoint = tempfile.mkdtemp(prefix="pumpline-")
         spark.sparkContext.setCheckpointDir(checkpoint)
     return checkpoint.rstrip("/") + "/pumpline"
@@ -54,9 +56,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
-
-def cut_lineage(df):
-    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage."""
-    spark = df.sparkSession
-    work_dir(spark)
-    return df.checkpoint(eager=True)

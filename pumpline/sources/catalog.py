@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import config
+
 CATALOG_COLUMNS = ["signal", "kind", "source_area", "destination_area", "interpolation"]
 
 
@@ -40,11 +42,13 @@ def catalog_scan(tag_catalog: DataFrame) -> DataFrame:
 
 def signal_methods(tag_catalog: DataFrame) -> DataFrame:
     """Gap-fill method per (network_id, signal): the method of its unambiguous catalog rows,
-    linear when null; if its tags disagree, the smallest method by text."""
+    linear when null; if its tags disagree, the smallest method by text. Methods that mean the same
+    have one name, and an unknown one raises an error that names it."""
     ok = catalog_status(tag_catalog).where(F.col("status") == "ok")
-    return ok.groupBy("network_id", "signal").agg(
-        F.min(F.coalesce(F.col("interpolation"), F.lit("linear"))).alias("method")
-    )
+    name = F.coalesce(F.col("interpolation"), F.lit("linear"))
+    known = F.when(name.isin(*config.FILL_METHODS), name).when(name == "backfill", "bfill").when(name.isin("index", "values"), "time")
+    method = known.otherwise(F.raise_error(F.concat(F.lit("unknown fill method: "), name)).cast("string"))
+    return ok.groupBy("network_id", "signal").agg(F.min(method).alias("method"))
 
 
 def signal_kinds(tag_catalog: DataFrame) -> DataFrame:

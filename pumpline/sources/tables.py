@@ -7,6 +7,7 @@ A deployment folder holds one Parquet table per input: ``measurements``, ``signa
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
 
@@ -39,11 +40,11 @@ def read_series(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace a stage table and return a DataFrame that reads it back."""
-    writer = df.write.mode("overwrite")
+    """Replace a stage table and return a DataFrame that reads it back with the same types.
+
+    Rows of a partition are brought together before writing, large ones in several files."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
-        df.sparkSession.read.parquet(path).select(*df.columns)
-    )
+        df.hint("rebalance", *(F.col(c) for c in partition_by)).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

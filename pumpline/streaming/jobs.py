@@ -34,7 +34,6 @@ from pyspark.sql.types import (
 
 from .. import config, schemas
 from ..functions.columns import MICROS_PER_DAY, hour_start
-from ..functions.joins import broadcast_if_small
 from ..operators import ingest
 from ..sources.catalog import area_members, signal_kinds
 from ..sources.tables import Inputs, table_path
@@ -119,9 +118,9 @@ def pressure_alarms(
 ) -> DataFrame:
     """Append an alarm for every distinct pressure reading outside [lower, upper].
 
-    Identical re-delivered rows share their load date, so de-duplication state is keyed on the
-    load date and dropped two days after it, as the stream advances in load order."""
-    kinds = broadcast_if_small(signal_kinds(Inputs(spark, folder).tag_catalog))
+    Files may arrive in any order of their load dates, so no alarm is ever too late. The state that
+    tells repeats apart holds the alarms only, which are few among all readings."""
+    kinds = signal_kinds(Inputs(spark, folder).tag_catalog)
     rows = _named_stream(spark, folder).join(kinds, ["network_id", "signal"]).where(
         (F.col("kind") == config.PRESSURE_KIND) & F.col("value").isNotNull()
     )
@@ -129,9 +128,7 @@ def pressure_alarms(
     alarms = (
         rows.withColumn("code", code.cast("int"))
         .where(F.col("code").isNotNull())
-        .withColumn("_load_ts", F.col("loaded_on").cast("timestamp"))
-        .withWatermark("_load_ts", "2 days")
-        .dropDuplicates(["network_id", "signal_id", "ts", "value", "loaded_on", "_load_ts"])
+        .dropDuplicates(["network_id", "signal_id", "ts", "value", "loaded_on"])
         .select("network_id", "signal", "ts", "value", "code")
     )
     return _append(alarms, out_dir, "pressure_alarms")
@@ -251,7 +248,8 @@ def resample_mean(spark: SparkSession, folder: str, out_dir: str, minutes: int =
 
 def flow_balance(spark: SparkSession, folder: str, out_dir: str, minutes: int = config.BIN_MINUTES) -> DataFrame:
     """Each area's 15-minute inflow minus outflow from streaming readings of its member flows."""
-    members = broadcast_if_small(area_members(Inputs(spark, folder).tag_catalog))
+    inputs = Inputs(spark, folder)
+    members = area_members(inputs.tag_catalog).join(inputs.areas.select("network_id", "area"), ["network_id", "area"], "left_semi")
     rows = _named_stream(spark, folder).join(members, ["network_id", "signal"]).select(
         "network_id", F.col("area").alias("key"), F.col("signal").alias("member"), "sign",
         "signal_id", "ts", "value", "loaded_on",

@@ -10,13 +10,13 @@ def _plan(df) -> str:
 
 
 def _main_line(plan: str) -> str:
-    """The plan without the subtrees of cached (already computed) dimension tables."""
+    """The plan without the subtrees of broadcast dimension tables."""
     kept, skip_deeper_than = [], None
     for line in plan.splitlines():
         depth = len(line) - len(line.lstrip(" :+-"))
         if skip_deeper_than is not None and depth > skip_deeper_than:
             continue
-        skip_deeper_than = depth if "InMemoryRelation" in line else None
+        skip_deeper_than = depth if "BroadcastExchange" in line else None
         kept.append(line)
     return "\n".join(kept)
 
