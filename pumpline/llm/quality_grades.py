@@ -69,10 +69,10 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - values[:, None], -500, 500)))
 
 
-def fit_grades(x: np.ndarray, grades: np.ndarray, top: int, steps: int = 300, decay: float = 1e-3) -> GradeModel:
+def fit_grades(x: np.ndarray, grades: np.ndarray, top: int, steps: int = 150, decay: float = 1e-3) -> GradeModel:
     """Maximise the likelihood of the grades by Adam; the gaps between thresholds stay positive."""
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-4
-    z = (x - mean) / spread
+    z = ((x - mean) / spread).astype(np.float32)
     w = np.zeros(z.shape[1])
     share = np.array([(np.sum(grades > k) + 0.5) / (len(grades) + 1) for k in range(top)])
     first = -np.log(share / (1 - share))
@@ -81,16 +81,16 @@ def fit_grades(x: np.ndarray, grades: np.ndarray, top: int, steps: int = 300, de
     rows = np.arange(len(grades))
     for step in range(1, steps + 1):
         thresholds = np.cumsum(np.concatenate([raw[:1], np.exp(raw[1:])]))
-        tail = 1 / (1 + np.exp(np.clip(thresholds - (z @ w)[:, None], -30, 30)))
+        tail = 1 / (1 + np.exp(np.clip(thresholds - (z @ w.astype(np.float32)).astype(float)[:, None], -30, 30)))
         edge = np.hstack([np.ones((len(z), 1)), tail, np.zeros((len(z), 1))])
         slope = edge * (1 - edge)
         p = np.maximum(edge[rows, grades] - edge[rows, grades + 1], 1e-12)
         upper, lower = slope[rows, grades] / p, slope[rows, grades + 1] / p  # of the thresholds below and above the grade
         by_threshold = np.array([lower[grades == k].sum() - upper[grades == k + 1].sum() for k in range(top)]) / len(z)
         by_raw = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1.0], np.exp(raw[1:])])
-        g = np.concatenate([z.T @ (upper - lower) / len(z) - decay * w, by_raw])
+        g = np.concatenate([(upper - lower).astype(np.float32) @ z / len(z) - decay * w, by_raw])
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-        move = 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+        move = 0.03 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         w, raw = w + move[: len(w)], raw + move[len(w) :]
     thresholds = np.cumsum(np.concatenate([raw[:1], np.exp(raw[1:])]))
     return GradeModel(w / spread, -float(mean @ (w / spread)), thresholds)
