@@ -32,6 +32,7 @@ CODE_GOOD = 1
 CODE_ABOVE = 2
 CODE_BELOW = 3
 CODE_CONSTANT = 4
+CODE_EXCLUDED = 6
 CODE_MISSING = 7
 
 # Flow regimes of a pressure point.

@@ -43,28 +43,35 @@ def align_series(series: DataFrame, balance: DataFrame) -> DataFrame:
     )
 
 
-def snapshots(aligned: DataFrame, start=config.MODEL_START, end=config.MODEL_END) -> DataFrame:
-    """One row per network and timestamp strictly inside (start, end), with ``complete`` (every
-    series of the network has a value) and ``vals``, a map from signal name to value.
+def _inside(aligned: DataFrame, start, end) -> DataFrame:
+    return aligned.where((F.col("ts") > ntz_literal(start)) & (F.col("ts") < ntz_literal(end)))
 
-    A network's snapshot holds one entry per series, a number fixed by its configuration."""
-    inside = aligned.where((F.col("ts") > ntz_literal(start)) & (F.col("ts") < ntz_literal(end)))
-    cells = inside.repartition("network_id", "ts").groupBy("network_id", "ts", "signal").agg(
+
+def complete_snapshots(
+    aligned: DataFrame, used: DataFrame, start=config.MODEL_START, end=config.MODEL_END
+) -> DataFrame:
+    """One row per network and timestamp strictly inside (start, end) at which every series of the
+    network has a value, with ``vals``, a map from signal name to value.
+
+    The map holds only the ``used`` signals (network_id, signal), those that models are built from;
+    the others still decide whether a timestamp is complete."""
+    marked = _inside(aligned, start, end).join(used.withColumn("_used", F.lit(True)), ["network_id", "signal"], "left")
+    cells = marked.repartition("network_id", "ts").groupBy("network_id", "ts", "signal", "_used").agg(
         F.first("value", ignorenulls=True).alias("value"), F.count_if(F.col("value").isNull()).alias("_nulls")
     )
-    return cells.groupBy("network_id", "ts").agg(
-        (F.sum("_nulls") == 0).alias("complete"),
-        F.map_from_entries(F.collect_list(F.struct("signal", "value"))).alias("vals"),
+    entry = F.when(F.col("_used"), F.struct("signal", "value"))
+    return (
+        cells.groupBy("network_id", "ts")
+        .agg(F.sum("_nulls").alias("_nulls"), F.map_from_entries(F.collect_list(entry)).alias("vals"))
+        .where(F.col("_nulls") == 0)
+        .select("network_id", "ts", "vals")
     )
 
 
-def complete_snapshots(aligned: DataFrame, start=config.MODEL_START, end=config.MODEL_END) -> DataFrame:
-    return snapshots(aligned, start, end).where("complete").select("network_id", "ts", "vals")
-
-
 def complete_cases(aligned: DataFrame, start=config.MODEL_START, end=config.MODEL_END) -> DataFrame:
     """Timestamps inside the period at which every series of the network has a value."""
-    return complete_snapshots(aligned, start, end).select("network_id", "ts")
+    nulls = _inside(aligned, start, end).groupBy("network_id", "ts").agg(F.count_if(F.col("value").isNull()).alias("_nulls"))
+    return nulls.where(F.col("_nulls") == 0).select("network_id", "ts")
 
 
 # Expected results as DuckDB SQL: the area balance over raw 15-minute means (no gap filling).

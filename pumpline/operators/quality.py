@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.columns import MICROS_PER_HOUR, close
 from ..functions.sequence import time_block, with_previous, with_run_start
+from ..sources.catalog import catalog_scan, exclusion_scan
 from .ingest import NAMED_READINGS_CTE
 
 
@@ -77,6 +78,29 @@ def quality_codes(
     return flagged.select("network_id", "signal", "ts", code.cast("int").alias("code"))
 
 
+def exclusion_codes(codes: DataFrame, tag_catalog: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """``codes`` with 6 for values inside a valid maintenance window of their signal's kind, so that
+    training can leave them out. Missing values keep code 7.
+
+    Windows hold both their ends, may be open, and apply to one network or to all. Each signal gets
+    the list of its windows, so overlapping windows never repeat a row."""
+    kinds = catalog_scan(tag_catalog).select("network_id", "signal", F.lower(F.trim("kind")).alias("kind")).distinct()
+    windows = exclusion_scan(exclusions).where("valid").select(
+        F.lower("kind").alias("kind"), F.col("network_id").alias("_network"), F.struct("start_ts", "end_ts").alias("window")
+    )
+    listed = (
+        kinds.join(windows, "kind").where(F.col("_network").isNull() | (F.col("_network") == F.col("network_id")))
+        .groupBy("network_id", "signal").agg(F.collect_set("window").alias("_windows"))
+    )
+    inside = F.exists(
+        "_windows", lambda w: (F.col("ts") >= w["start_ts"]) & (w["end_ts"].isNull() | (F.col("ts") <= w["end_ts"]))
+    )
+    excluded = inside & (F.col("code") != config.CODE_MISSING)
+    return codes.join(listed, ["network_id", "signal"], "left").select(
+        "network_id", "signal", "ts", F.when(excluded, F.lit(config.CODE_EXCLUDED)).otherwise(F.col("code")).cast("int").alias("code")
+    )
+
+
 def quality_daily_summary(codes: DataFrame) -> DataFrame:
     """Daily counts of each quality code per series."""
     def n(code):

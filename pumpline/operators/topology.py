@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 from .. import config
 
 
+def model_signals(points: DataFrame, stations: DataFrame, areas: DataFrame) -> DataFrame:
+    """The signals that points, stations and area balances name: ``network_id, signal``."""
+    of_points = points.select("network_id", F.explode(F.array("pressure_signal", "flow_signal")).alias("signal"))
+    of_stations = stations.select("network_id", F.explode(F.concat(F.array("pressure_signal"), "flow_signals")).alias("signal"))
+    of_areas = areas.select("network_id", F.col("balance_signal").alias("signal"))
+    return of_points.unionByName(of_stations).unionByName(of_areas).where(F.col("signal").isNotNull()).distinct()
+
+
 def model_grid(points: DataFrame, stations: DataFrame, areas: DataFrame) -> DataFrame:
     """Every candidate fit: point × station of its network and area × regime, with features
     (area balance, station flows in list order, and for Flow the point's flow)."""

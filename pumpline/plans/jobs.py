@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import config
-from ..operators import balance, coverage, ingest, quality, regression
+from ..operators import balance, coverage, ingest, quality, regression, timeline
 from ..session import run_dir
 from ..sources.catalog import signal_kinds
 from ..sources.tables import Inputs, read_series, write_table
@@ -28,7 +28,8 @@ PREDICTION_COLUMNS = ["network_id", "point", "ts", "measured", "predicted", "lim
 def _coverage_and_series(run: NetworkRun, out_dir: str) -> DataFrame:
     write_table(coverage.availability_timeline(run.raw), f"{out_dir}/availability")
     write_table(coverage.density_summary(run.raw, run.catalog), f"{out_dir}/density")
-    return write_table(run.series.select(*SERIES_COLUMNS), f"{out_dir}/series")
+    series = timeline.resampled_series(run.raw, run.methods)
+    return write_table(series.select(*SERIES_COLUMNS), f"{out_dir}/series")
 
 
 def prepare(spark: SparkSession, folder: str, out_dir: str, load_start=None, load_end=None) -> DataFrame:

@@ -106,7 +106,8 @@ class NetworkRun:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return self._stage(balance.complete_snapshots(self.aligned, self.start, self.end), "snapshots")
+        used = topology.model_signals(self.inputs.points, self.inputs.stations, self.inputs.areas)
+        return self._stage(balance.complete_snapshots(self.aligned, used, self.start, self.end), "snapshots")
 
     @cached_property
     def grid(self) -> DataFrame:

@@ -67,6 +67,11 @@ def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_source.catalog_scan(Inputs(spark, folder).tag_catalog)
 
 
+def catalog_check(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return catalog_source.catalog_check(i.tag_catalog, i.areas)
+
+
 def exclusion_scan(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_source.exclusion_scan(Inputs(spark, folder).exclusions)
 
@@ -148,6 +153,11 @@ def quality_codes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_codes(r.series, r.kinds)
 
 
+def exclusion_codes(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return quality.exclusion_codes(quality.quality_codes(r.series, r.kinds), r.catalog, r.inputs.exclusions)
+
+
 def quality_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     r = _run(spark, folder)
     return quality.quality_daily_summary(quality.quality_codes(r.series, r.kinds))
@@ -171,7 +181,7 @@ def align_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder).snapshots.select("network_id", "ts")
+    return balance.complete_cases(_run(spark, folder).aligned)
 
 
 # Model ----------------------------------------------------------------------------------------

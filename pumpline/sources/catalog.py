@@ -71,6 +71,39 @@ def area_members(tag_catalog: DataFrame) -> DataFrame:
     return entering.unionByName(leaving).where(F.col("signal").isNotNull()).distinct()
 
 
+def catalog_check(tag_catalog: DataFrame, areas: DataFrame) -> DataFrame:
+    """Catalog entries that would silently spoil gap filling, quality codes or balances:
+    ``network_id, signal, problem, value``, each once.
+
+    ``method_unknown``: no fill method has that name. ``area_unknown``: the network has no such area.
+    ``signal_conflict``: rows of the signal differ in the column named; a null method is linear.
+    ``tag_conflict``: rows of the tag named differ, so its readings are not used."""
+
+    def problem(rows: DataFrame, name: str, value: str) -> DataFrame:
+        return rows.select("network_id", "signal", F.lit(name).alias("problem"), F.col(value).alias("value"))
+
+    def differs(column: str):
+        filled = F.count(column)
+        return (F.min(column) != F.max(column)) | ((filled > 0) & (filled < F.count(F.lit(1))))
+
+    methods = (*config.FILL_METHODS, "backfill", "index", "values")
+    named_areas = tag_catalog.withColumn("area", F.explode(F.array("source_area", "destination_area"))).where("area is not null")
+    columns = ["kind", "source_area", "destination_area", "interpolation"]
+    conflicts = (
+        tag_catalog.withColumn("interpolation", F.coalesce("interpolation", F.lit("linear"))).groupBy("network_id", "signal")
+        .agg(F.array_compact(F.array(*(F.when(differs(c), F.lit(c)) for c in columns))).alias("columns"))
+        .withColumn("column", F.explode("columns"))
+    )
+    ambiguous = catalog_status(tag_catalog).where(F.col("status") == "conflict").select("network_id", "tag")
+    return (
+        problem(tag_catalog.where(~F.col("interpolation").isin(*methods)), "method_unknown", "interpolation")
+        .unionByName(problem(named_areas.join(areas, ["network_id", "area"], "left_anti"), "area_unknown", "area"))
+        .unionByName(problem(conflicts, "signal_conflict", "column"))
+        .unionByName(problem(tag_catalog.join(ambiguous, ["network_id", "tag"], "left_semi"), "tag_conflict", "tag"))
+        .distinct()
+    )
+
+
 def exclusion_scan(exclusions: DataFrame) -> DataFrame:
     """Maintenance windows with a normalised kind ('pressure ' becomes 'Pressure') and a
     ``valid`` flag: open windows and windows that end at or after their start are usable."""
