@@ -23,12 +23,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def sample_by_class(df: DataFrame, label: str, key: Column, per_class: int) -> DataFrame:
     """About ``per_class`` rows of each label, the same ones in every run; all rows of rarer labels.
 
-    Rows are drawn by a hash of ``key``. The class table has one row per label."""
+    Rows are drawn by a hash of ``key``. ``weight`` tells how many rows each drawn one stands for; a
+    weight that ``df`` brings along is multiplied. The class table has one row per label."""
     sizes = df.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("_size"))
     share = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    before = F.col("weight") if "weight" in df.columns else F.lit(1.0)
     return (
         df.join(F.broadcast(sizes), F.col(label) == F.col("_label"))
         .where(share < F.lit(float(per_class)) / F.col("_size"))
+        .withColumn("weight", before * F.greatest(F.lit(1.0), F.col("_size") / F.lit(float(per_class))))
         .drop("_label", "_size")
     )
 

@@ -131,9 +131,9 @@ class Trees:
         return total
 
 
-def boost(x: np.ndarray, y: np.ndarray, trees: int = 80, rate: float = 0.15, bins: int = 64) -> Trees:
-    """Fit trees to the log loss by second-order steps on binned features."""
-    start = float(np.log((y.sum() + 0.5) / ((1 - y).sum() + 0.5)))
+def boost(x: np.ndarray, y: np.ndarray, weight: np.ndarray, trees: int = 80, rate: float = 0.15, bins: int = 64) -> Trees:
+    """Fit trees to the weighted log loss by second-order steps on binned features."""
+    start = float(np.log(((weight * y).sum() + 0.5) / ((weight * (1 - y)).sum() + 0.5)))
     split, above, leaf = np.zeros((trees, 7), np.int64), np.full((trees, 7), np.inf), np.zeros((trees, 8))
     if not trees or not len(y):
         return Trees(start, split, above, leaf)
@@ -142,7 +142,7 @@ def boost(x: np.ndarray, y: np.ndarray, trees: int = 80, rate: float = 0.15, bin
     margin = np.full(len(y), start)
     for t in range(trees):
         p = 1 / (1 + np.exp(-margin))
-        g, h = y - p, p * (1 - p)
+        g, h = weight * (y - p), weight * p * (1 - p)
         node = np.zeros(len(y), np.int64)
         for k in range(7):
             own = np.flatnonzero(node == k)
@@ -162,12 +162,13 @@ def boost(x: np.ndarray, y: np.ndarray, trees: int = 80, rate: float = 0.15, bin
     return Trees(start, split, above, leaf)
 
 
-def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The non-decreasing curve nearest to y over x: pool neighbours while they are out of order."""
+    weight = np.ones(len(x)) if weight is None else weight
     order = np.argsort(x, kind="stable")
-    pools: list[list[float]] = []  # sum of y, rows, sum of x
-    for a, b in zip(x[order], y[order], strict=True):
-        pools.append([b, 1.0, a])
+    pools: list[list[float]] = []  # weighted sum of y, weight, weighted sum of x
+    for a, b, w in zip(x[order], y[order], weight[order], strict=True):
+        pools.append([w * b, w, w * a])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             last = pools.pop()
             pools[-1] = [p + q for p, q in zip(pools[-1], last, strict=True)]
@@ -196,14 +197,16 @@ def _lexicon(counts: dict[str, np.ndarray], totals: np.ndarray, without: int | N
 
 
 def learn_toxicity(labelled: DataFrame, per_class: int = 5000, terms: int = 5000) -> ToxicityModel:
-    """Train on rows with ``text`` and ``toxic`` (0 or 1).
+    """Train on rows with ``text`` and ``toxic`` (0 or 1), and ``weight`` if they are a sample.
 
     All parts are fitted on about ``per_class`` texts of each label, drawn by a hash, and the
     lexicon holds the ``terms`` most frequent ones at most. The trees see each text through a
-    lexicon learned without it, and the calibration sees it through trees learned without it.
+    lexicon learned without it, and the calibration sees it through trees learned without it. Both
+    weigh the drawn texts by the true size of their label, so a score means the same at every size.
     Without any labelled text, every score is 0.5."""
     fold = F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(FOLDS)).cast("int")
-    rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic")).withColumn("fold", fold)
+    weights = [c for c in labelled.columns if c == "weight"]
+    rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), *weights).withColumn("fold", fold)
     sample = stored(sample_by_class(rows, "toxic", F.col("text"), per_class), "toxicity-sample")
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -230,19 +233,20 @@ def learn_toxicity(labelled: DataFrame, per_class: int = 5000, terms: int = 5000
         for f in np.unique(folds):
             x[folds == f] = features(batch.column("text").filter(pa.array(folds == f)), parts[f])
         x = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), FEATURES).cast(pa.list_(pa.float64()))
-        return pa.record_batch([batch.column("fold"), batch.column("toxic"), x], names=["fold", "toxic", "x"])
+        return pa.record_batch([batch.column("fold"), batch.column("toxic"), batch.column("weight"), x], names=["fold", "toxic", "weight", "x"])
 
-    seen = map_batches(sample, see, "fold int, toxic int, x array<double>", "text").toPandas()
+    seen = map_batches(sample, see, "fold int, toxic int, weight double, x array<double>", "text").toPandas()
     if not len(seen):
-        return ToxicityModel(parts[0], boost(np.zeros((0, FEATURES)), np.zeros(0), 0), (np.zeros(1), np.full(1, 0.5)))
+        return ToxicityModel(parts[0], boost(np.zeros((0, FEATURES)), np.zeros(0), np.zeros(0), 0), (np.zeros(1), np.full(1, 0.5)))
     x = np.stack(seen["x"].to_numpy())
     y, folds = seen["toxic"].to_numpy().astype(float), seen["fold"].to_numpy()
+    weight = seen["weight"].to_numpy() / seen["weight"].min()  # the rarer label counts as it is, so the trees' limits keep their sense
     order = np.lexsort([*x.T, y, folds])
-    x, y, folds = x[order], y[order], folds[order]
+    x, y, folds, weight = x[order], y[order], folds[order], weight[order]
     apart = np.zeros(len(y))
     for f in np.unique(folds):
-        apart[folds == f] = boost(x[folds != f], y[folds != f]).margin(x[folds == f]) if (folds != f).any() else 0
-    return ToxicityModel(_lexicon(counts, totals, None), boost(x, y), isotonic(apart, y))
+        apart[folds == f] = boost(x[folds != f], y[folds != f], weight[folds != f]).margin(x[folds == f]) if (folds != f).any() else 0
+    return ToxicityModel(_lexicon(counts, totals, None), boost(x, y, weight), isotonic(apart, y, weight))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

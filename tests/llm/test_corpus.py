@@ -130,6 +130,15 @@ def test_isotonic_curve_rises():
     assert len(isotonic) == 2 and (np.diff(x) > 0).all() and np.allclose(np.interp([1, 2.5, 5], x, y), [0, 0.5, 1])
 
 
+def test_toxicity_scores_keep_their_meaning_in_a_sample(spark):
+    """One text in ten is toxic, and nothing in the words tells which."""
+    rows = spark.createDataFrame([(i, sentence(i, 30), int(i % 10 == 0)) for i in range(3000)], "doc_id long, text string, toxic int")
+    scores = [r.score for r in toxicity.score_toxicity(rows, toxicity.learn_toxicity(rows, per_class=150)).collect()]
+    assert 0.05 < np.mean(scores) < 0.2
+    x, y, n = np.array([1.0, 2, 3, 4]), np.array([0.0, 1, 0, 1]), np.array([3, 1, 2, 1])
+    assert np.allclose(np.interp(x, *toxicity.isotonic(x, y, n)), np.interp(x, *toxicity.isotonic(np.repeat(x, n), np.repeat(y, n))))
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return pieces.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
