@@ -69,12 +69,14 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - values[:, None], -500, 500)))
 
 
-def fit_grades(x: np.ndarray, grades: np.ndarray, top: int, steps: int = 150, decay: float = 1e-3) -> GradeModel:
-    """Maximise the likelihood of the grades by Adam; the gaps between thresholds stay positive."""
-    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-4
+def fit_grades(x: np.ndarray, grades: np.ndarray, weight: np.ndarray, top: int, steps: int = 150, decay: float = 1e-3) -> GradeModel:
+    """Maximise the weighted likelihood of the grades by Adam; the gaps between thresholds stay positive."""
+    part = weight / weight.sum()
+    mean = part @ x
+    spread = np.sqrt(np.maximum(part @ np.square(x) - mean**2, 0)) + 1e-4
     z = ((x - mean) / spread).astype(np.float32)
     w = np.zeros(z.shape[1])
-    share = np.array([(np.sum(grades > k) + 0.5) / (len(grades) + 1) for k in range(top)])
+    share = np.array([(part[grades > k].sum() * len(grades) + 0.5) / (len(grades) + 1) for k in range(top)])
     first = -np.log(share / (1 - share))
     raw = np.concatenate([first[:1], np.log(np.maximum(np.diff(first), 1e-3))])
     m, v = np.zeros(len(w) + top), np.zeros(len(w) + top)
@@ -85,10 +87,10 @@ def fit_grades(x: np.ndarray, grades: np.ndarray, top: int, steps: int = 150, de
         edge = np.hstack([np.ones((len(z), 1)), tail, np.zeros((len(z), 1))])
         slope = edge * (1 - edge)
         p = np.maximum(edge[rows, grades] - edge[rows, grades + 1], 1e-12)
-        upper, lower = slope[rows, grades] / p, slope[rows, grades + 1] / p  # of the thresholds below and above the grade
-        by_threshold = np.array([lower[grades == k].sum() - upper[grades == k + 1].sum() for k in range(top)]) / len(z)
+        upper, lower = part * slope[rows, grades] / p, part * slope[rows, grades + 1] / p  # of the thresholds below and above the grade
+        by_threshold = np.array([lower[grades == k].sum() - upper[grades == k + 1].sum() for k in range(top)])
         by_raw = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1.0], np.exp(raw[1:])])
-        g = np.concatenate([(upper - lower).astype(np.float32) @ z / len(z) - decay * w, by_raw])
+        g = np.concatenate([(upper - lower).astype(np.float32) @ z - decay * w, by_raw])
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         move = 0.03 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         w, raw = w + move[: len(w)], raw + move[len(w) :]
@@ -97,23 +99,25 @@ def fit_grades(x: np.ndarray, grades: np.ndarray, top: int, steps: int = 150, de
 
 
 def learn_grades(labelled: DataFrame, per_grade: int = 1500) -> GradeModel:
-    """Train on rows with ``text`` and ``grade`` (0, 1, ... in rising quality).
+    """Train on rows with ``text`` and ``grade`` (0, 1, ... in rising quality), and ``weight`` if they
+    are a sample.
 
-    The model is fitted on about ``per_grade`` texts of each grade, drawn by a hash, and weighs them
-    alike. With less than two grades, every text gets an even chance."""
+    The model is fitted on about ``per_grade`` texts of each grade, drawn by a hash, and weighs them by
+    the true size of their grade, so a probability means the same at every size. With less than two grades, every text gets an even chance."""
 
     def see(batch: pa.RecordBatch) -> pa.RecordBatch:
         x = [row.tobytes() for row in features(batch.column("text"))]
-        return pa.record_batch([batch.column("grade"), pa.array(x, pa.binary())], names=["grade", "x"])
+        return pa.record_batch([batch.column("grade"), batch.column("weight"), pa.array(x, pa.binary())], names=["grade", "weight", "x"])
 
-    rows = labelled.where("grade >= 0").select("text", F.col("grade").cast("int").alias("grade"))
-    seen = map_batches(sample_by_class(rows, "grade", F.col("text"), per_grade), see, "grade int, x binary", "text", 1 << 18).toPandas()
+    weights = [c for c in labelled.columns if c == "weight"]
+    rows = labelled.where("grade >= 0").select("text", F.col("grade").cast("int").alias("grade"), *weights)
+    seen = map_batches(sample_by_class(rows, "grade", F.col("text"), per_grade), see, "grade int, weight double, x binary", "text", 1 << 18).toPandas()
     seen = seen.sort_values(["grade", "x"])
     grades = seen["grade"].to_numpy(np.int64)
     if len(set(grades)) < 2:
         return GradeModel(np.zeros(SHAPES + WORDS + 1), 0.0, np.zeros(1))
     x = np.frombuffer(b"".join(seen["x"]), np.float32).reshape(len(grades), -1)
-    return fit_grades(x, grades, int(grades.max()))
+    return fit_grades(x, grades, seen["weight"].to_numpy(), int(grades.max()))
 
 
 def grade_texts(documents: DataFrame, model: GradeModel, grade: int = 1, least: float = 0.5) -> DataFrame:

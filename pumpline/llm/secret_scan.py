@@ -92,13 +92,14 @@ def known_label() -> Column:
 def train_forest(labelled: DataFrame, per_class: int = 10_000) -> PipelineModel | None:
     """A random forest from findings with ``label`` 0 or 1; None unless both labels occur.
 
-    It is fitted on about ``per_class`` findings of each label, drawn by a hash."""
+    It is fitted on about ``per_class`` findings of each label, drawn by a hash and weighed by the true
+    size of their label."""
     seen = stored(looks(sample_by_class(labelled.where("label is not null"), "label", F.concat_ws(" ", "finding", "before"), per_class)), "labelled-findings")
     if seen.select("label").distinct().count() < 2:
         return None
     columns = sorted(c for c in seen.columns if c.startswith("f_"))
     assemble = VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(labelCol="label", numTrees=40, maxDepth=6, seed=13, minInstancesPerNode=2)
+    forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=40, maxDepth=6, seed=13, minInstancesPerNode=2)
     return PipelineModel([assemble, forest.fit(assemble.transform(seen))])
 
 

@@ -193,6 +193,20 @@ def test_grades_of_unseen_texts(spark):
     assert quality_grades.grade_texts(frame(spark, ODD), quality_grades.learn_grades(graded.limit(0))).where("tail = 0.5").count() == len(ODD)
 
 
+def test_grades_keep_their_meaning_in_a_sample(spark):
+    """Nine texts in ten have grade 1, and nothing in the words tells which."""
+    rows = spark.createDataFrame([(i, sentence(i, 30), int(i % 10 > 0)) for i in range(3000)], "doc_id long, text string, grade int")
+    tails = [r.tail for r in quality_grades.grade_texts(rows, quality_grades.learn_grades(rows, per_grade=150)).collect()]
+    assert 0.8 < np.mean(tails) < 0.97
+
+
+def test_forest_keeps_the_shares_of_its_labels_in_a_sample(spark):
+    """Equal findings, made up for the test, of which one in ten is labelled false."""
+    rows = spark.createDataFrame([("abcdef0123456789", f"{sentence(i, 3)} = ", "", int(i % 10 > 0)) for i in range(2000)], "finding string, before string, after string, label int")
+    scored = secret_scan.train_forest(rows, per_class=100).transform(secret_scan.looks(rows.limit(1))).first()
+    assert 0.8 < scored.probability[1] < 0.97
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><li>Menu</li></nav><div class="ad">Buy</div>
 <article><h1>Head&amp;line</h1><p><b>First <br>part<p>Second&nbsp; &lt;b&gt;</p><script>var a="</p>";</script><div class="comments"><p>Nice</p></div></article>
 <footer>&copy; us</footer>"""
