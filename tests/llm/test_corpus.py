@@ -212,6 +212,14 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><li>Me
 <footer>&copy; us</footer>"""
 
 
+def test_names_never_rule_out_an_article():
+    read = lambda source: page_text.read_page(source).blocks
+    assert read('<div class="layout has-sidebar"><p>Text</p></div>') == ["Text"]
+    assert read('<div class="sidebar"><div id="menu"><article class="post ad"><p>Text</p><p class="ad">Buy</p></article></div></div>') == ["Text"]
+    assert read('<main><div class="sidebar"><p>Links</p></div><div class="banner"><article>Text<div class="comments"><article>Nice</article></div></article></div></main>') == ["Text"]
+    assert read('<p>A <b class="cookie-banner">Accept</b>text</p><div class="ad">Buy</div>') == ["A text"]
+
+
 def test_page_text_by_markup_and_by_difference(spark):
     site = "<body><div>Welcome to us</div><p>{}</p><p>{} again</p><div>All about us"
     rows = [(0, "http://a.com/x", PAGE), (1, None, None), (2, "http://b.com/1/a?q", site.format("River", "Stone")), (3, "http://b.com/1/b", site.format("Amber", "Paper"))]
