@@ -1,5 +1,6 @@
-"""Secrets in texts: every key-like run of characters is a finding, and a random forest removes the
-false ones by its looks and its surroundings. All steps are DataFrame functions.
+"""Secrets in texts: every key-like run of characters and every value in the place of a password is a
+finding, and a random forest removes the false ones by its looks and its surroundings. All steps are
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -16,8 +17,16 @@ from .tables import sample_by_class, stored
 #: Runs that may be a secret, and the characters of context that are kept on either side.
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}+={0,2}"
 BEFORE, AFTER = 48, 24
-#: An assignment to the name of a credential, just before the finding.
-CREDENTIAL = r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|client[_-]?key|auth|credentials?|bearer)[\w-]*[\"']?\s*(?:[:=]+>?|\s)\s*[\"']?$"
+#: Names of credentials.
+NAMES = r"(?:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|client[_-]?key|auth|credentials?|bearer)"
+#: An assignment to the name of a credential, or the user of an address, just before the finding.
+CREDENTIAL = rf"(?i)(?:{NAMES}[\w-]*[\"']?\s*(?:[:=]+>?|\s)\s*[\"']?|://[^\s/:@]*:)$"
+#: Values of any length and any characters in these two places, each after the text that leads to it.
+PLACED = (
+    rf"(?i)({NAMES}[\w-]{{0,40}}[\"']?\s{{0,8}}(?:[:=]+>?|\s)\s{{0,8}}[\"']?)(?!{NAMES}[\w-]{{0,40}}[\"']?[\s:=])"
+    r"((?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|[^\s\"'<>]*[^\s\"'<>.,;:)\]}])"
+    r"|(://[^\s/:@\"'<>]*:)([^\s/\"'<>]+(?=@))"
+)
 #: Forms that issuers of keys document: cloud access keys, source hosting, chat, payment and map keys.
 ISSUED = r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{40,}|glpat-[\w-]{20}|xox[abprs]-[\w-]{10,}|[sr]k_live_\w{16,}|AIza[\w-]{35})$"
 #: Names of public values that look like keys.
@@ -37,17 +46,24 @@ DICTIONARY = (
 def findings(documents: DataFrame) -> DataFrame:
     """Every candidate with its context: ``doc_id, text_key, finding, before, after``.
 
-    Cutting a text at its candidates gives the parts that stand before and after each."""
+    Cutting a text at its candidates gives the parts that stand before and after each. A value in the
+    place of a password that is a key-like run as a whole is one finding, not two."""
     parts = F.split("text", CANDIDATE, -1)
     found = F.regexp_extract_all("text", F.lit(f"({CANDIDATE})"), F.lit(1))
     each = F.transform(
         F.col("found"),
         lambda x, i: F.struct(x.alias("finding"), F.right(F.get("parts", i), F.lit(BEFORE)).alias("before"), F.left(F.get("parts", i + 1), F.lit(AFTER)).alias("after")),
     )
+    cut = F.split(F.regexp_replace(F.translate("text", "\x01", " "), PLACED, "$1$3\x01$2$4\x01"), "\x01", -1)
+    around = F.transform(
+        F.col("cut"),
+        lambda x, i: F.struct(x.alias("finding"), F.right(F.get("cut", i - 1), F.lit(BEFORE)).alias("before"), F.left(F.get("cut", i + 1), F.lit(AFTER)).alias("after")),
+    )
+    placed = F.filter(around, lambda x, i: (i % 2 == 1) & ~x["finding"].rlike(f"^{CANDIDATE}$"))
     return (
-        documents.where(F.col("text").rlike(CANDIDATE))
-        .select("doc_id", F.xxhash64("text").alias("text_key"), found.alias("found"), parts.alias("parts"))
-        .select("doc_id", "text_key", F.explode(each).alias("x")).select("doc_id", "text_key", "x.*")
+        documents.where(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(PLACED))
+        .select("doc_id", F.xxhash64("text").alias("text_key"), found.alias("found"), parts.alias("parts"), cut.alias("cut"))
+        .select("doc_id", "text_key", F.explode(F.concat(each, placed)).alias("x")).select("doc_id", "text_key", "x.*")
     )
 
 
@@ -78,14 +94,14 @@ def looks(rows: DataFrame) -> DataFrame:
 def known_label() -> Column:
     """1 or 0 where a rule is sure about a finding, else null.
 
-    Sure secrets are in an issuer's form, or hold digits and are assigned to a credential. Sure
-    non-secrets are plain words, numbers, placeholders and values named as public."""
+    Sure secrets are in an issuer's form, or hold letters and digits and are assigned to a credential;
+    short ones need a sign of assignment. Sure non-secrets are plain words, numbers, placeholders and values named as public."""
     c, before = F.col("finding"), F.col("before")
     return (
         F.when(c.rlike(r"(?i)example|sample|placeholder|changeme|dummy|x{6}|(.)\1{7}"), 0)
         .when(c.rlike(ISSUED), 1)
         .when(before.rlike(PUBLIC) | c.rlike(r"^(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9_\-]+|[\-_=+/]+)$"), 0)
-        .when(before.rlike(CREDENTIAL) & c.rlike("[0-9]") & c.rlike("[A-Za-z]"), 1)
+        .when(before.rlike(CREDENTIAL) & c.rlike("[0-9]") & c.rlike("[A-Za-z]") & ~c.rlike(r"\s") & ((F.length(c) >= 16) | before.rlike("[:=]>?[\"'\\s]*$")), 1)
     )
 
 
@@ -119,11 +135,20 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, least:
 
 
 def redact_secrets(documents: DataFrame, labelled: DataFrame | None = None, mark: str = "[SECRET]") -> DataFrame:
-    """``documents`` with each secret in ``text`` replaced by ``mark``; rows and columns stay."""
+    """``documents`` with each secret in ``text`` replaced by ``mark``; rows and columns stay.
+
+    Secrets are replaced wherever they occur in their text, those of under 16 characters as whole words
+    only, and longer ones before those that they contain."""
     secrets = stored(scan_secrets(documents, labelled).select("text_key", "finding").distinct(), "secrets")
-    listed = secrets.groupBy(F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set("finding"), asc=False).alias("_secrets"))
+    listed = secrets.groupBy(F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set(F.struct(F.length("finding").alias("size"), "finding")), asc=False).alias("_secrets"))
+    quoted = mark.replace("\\", r"\\").replace("$", r"\$")
+
+    def replaced(text: Column, secret: Column) -> Column:
+        literal = F.concat(F.lit(r"(?<![\p{L}\p{N}_])\Q"), F.replace(secret["finding"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}_])"))
+        return F.when(secret["size"] < 16, F.regexp_replace(text, literal, F.lit(quoted))).otherwise(F.replace(text, secret["finding"], F.lit(mark)))
+
     cleaned = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(
-        F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
+        F.aggregate("_secrets", F.col("text"), replaced)
     )
     columns = documents.columns
     marked = documents.select(F.struct("*").alias("_row"), "text", F.xxhash64("text").alias("_text"))

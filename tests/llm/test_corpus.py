@@ -257,6 +257,18 @@ def test_secrets_are_told_from_look_alikes(spark):
     assert secret_scan.scan_secrets(docs.limit(0)).count() == 0
 
 
+def test_short_passwords_and_those_in_addresses_are_masked(spark):
+    """All passwords here are made up for the test."""
+    word = lambda i: "".join(np.random.default_rng(i).choice(list("abcdefgh23456789"), 5)) + "7k"
+    forms = ['password = "{}!x"', "db_password_of_main_service: {}@q", "see postgres://admin:{}!@db.host/x", "my_database_password={}", '{{"pwd": "{}$ 1"}}']
+    texts = [f"{sentence(i, 9)} {forms[i % 5].format(word(i))} {sentence(i, 4)} {word(i)}9" for i in range(100)]
+    plain = [f"the secret {sentence(i, 3)} and a token of {sentence(i, 5)}, see http://host:80/a" for i in range(100)]
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(frame(spark, texts + plain)).collect()}
+    assert [i for i in range(100) if f"{word(i)}" in clean[i].rsplit(" ", 5)[0]] == []
+    assert all(clean[i].endswith(f" {word(i)}9") for i in range(100))
+    assert [clean[100 + i] for i in range(100)] == plain
+
+
 def test_mix_reaches_its_targets(spark):
     docs = frame(spark, [*(sentence(i, 5 + i % 90) for i in range(600)), None, ""], lambda i: [None, "a", "b", "c"][i % 8 % 4 if i % 8 < 4 else 1])
     rows = mixing.mix_sizes(docs).collect()
