@@ -230,6 +230,20 @@ def test_page_text_by_markup_and_by_difference(spark):
     assert text == {0: "Head&line\n\nFirst part\n\nSecond <b>", 1: "", 2: "River\n\nStone again", 3: "Amber\n\nPaper again", 4: "Copy", 5: "Copy", 6: ""}
 
 
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_pages_are_compared_past_copies_and_articles(spark, monkeypatch, ranges):
+    site = lambda *texts: "".join(f"<p>{x}</p>" for x in ("Welcome", *texts, "All about us"))
+    story = [sentence(i, 8) for i in range(6)]
+    texts = {f"b{i}": story for i in range(9)} | {"b9": [*story[:5], "Another end"], "d": [sentence(i, 9) for i in range(20, 25)]}
+    rows = [(i, f"http://a.com/{path}", site(*x)) for i, (path, x) in enumerate(texts.items())]
+    rows += [(100 + i, f"http://a.com/{path}", "<article>Other") for i, path in enumerate(("a", "b55", "c", "e"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    dealt = type(pages).repartitionByRange
+    monkeypatch.setattr(type(pages), "repartitionByRange", lambda self, *keys: dealt(self, ranges, *keys))
+    got = {r.page_id: r.text for r in page_text.main_text(pages).collect()}
+    assert got == {i: "\n\n".join(x) for i, x in enumerate(texts.values())} | {100 + i: "Other" for i in range(4)}
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(2)
     for _ in range(50):
