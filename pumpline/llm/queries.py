@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import binary_codes, language, mixing, near_copies, page_text, pieces, quality_grades, quality_rules, secret_scan, toxicity
+from . import (
+    binary_codes,
+    language,
+    mixing,
+    near_copies,
+    page_text,
+    pieces,
+    quality_grades,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    token_alignment,
+    toxicity,
+    vector_codes,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +99,24 @@ def graded_quality(spark: SparkSession, folder: str) -> DataFrame:
     grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.coalesce("toxic", F.lit(0)))
     rows = _labelled(documents, _table(spark, folder, "labels").select("doc_id", grade.cast("int").alias("label")), 1500)
     return _with_fold(quality_grades.grade_texts(documents, quality_grades.learn_grades(rows.withColumnRenamed("label", "grade"))))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One code of 16 bytes for each embedding."""
+    return vector_codes.compress(_table(spark, folder, "embeddings"))
+
+
+def token_alignment_statistics(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary match those of a SentencePiece model in each text.
+
+    The folder of both tokenizer files defaults to the one that TOKENIZER_DIR names."""
+    files = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    a = token_alignment.ByteTokenizer.load(os.path.join(files, "byte_bpe_50k.json"))
+    b = token_alignment.PieceTokenizer.load(os.path.join(files, "piece_bpe_32k.model"))
+    return token_alignment.alignment_statistics(_table(spark, folder, "documents"), a, b)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each text repeat an earlier passage, with a checksum of the words that stay."""
+    kept = repeated_passages.drop_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

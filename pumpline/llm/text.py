@@ -129,3 +129,11 @@ def repeated_words(spans: Spans, hashes: np.ndarray, width: int = 3) -> np.ndarr
     for i in range(width):
         found[at[twice] + i] = True
     return found
+
+
+def run_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of each run ``hashes[start:end]``; equal runs have equal hashes anywhere."""
+    power, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(len(hashes), x)]) for x in (_BASE, _INVERSE))
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[:-1], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start])
