@@ -29,7 +29,7 @@ from .text import SPACE, Spans, run_hashes, slices, utf8, windows
 #: Words of an anchor.
 ANCHOR = 8
 #: Different passages that one automaton takes at most.
-LARGEST = 4000
+LARGEST = 500
 #: Passages among which a task merges equal ones before they are shuffled.
 MERGED = 1 << 20
 

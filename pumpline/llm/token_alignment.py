@@ -27,6 +27,8 @@ from .tables import map_batches, stored
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts of more characters take the slower library, since long white space ends the other.
 LONG = 300_000
+#: Id pairs, at most, whose counts are sent to all tasks.
+FREQUENT = 50_000
 
 
 class ByteTokenizer:
@@ -246,7 +248,13 @@ def alignment_statistics(documents: DataFrame, a: ByteTokenizer, b: PieceTokeniz
     # One id has at most as many partners as the other vocabulary has ids.
     most = F.max("n").over(Window.partitionBy(F.floor(F.col("pair") / size)))
     pairs = stored(pairs.withColumn("best", F.col("n") == most), "id-pairs")
-    sums = aligned.select("row", F.inline("links")).join(pairs, "pair").groupBy("row").agg(
+    # At most FREQUENT pairs can hold that share of all rows. They make up most links and go to all
+    # tasks; only links of the other pairs are shuffled to meet their counts.
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    frequent = F.broadcast(pairs.where(F.col("n") * FREQUENT >= total))
+    links = aligned.select("row", F.inline("links"))
+    rare = links.join(frequent, "pair", "left_anti").join(pairs.hint("shuffle_hash"), "pair")
+    sums = links.join(frequent, "pair").unionByName(rare).groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum")
     )
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]

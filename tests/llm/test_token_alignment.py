@@ -48,7 +48,9 @@ def direct(text, a, b):
     return ";".join(groups), links
 
 
-def test_statistics_match_a_direct_comparison(spark, tokenizers):
+@pytest.mark.parametrize("frequent", [50_000, 200])
+def test_statistics_match_a_direct_comparison(spark, tokenizers, monkeypatch, frequent):
+    monkeypatch.setattr(token_alignment, "FREQUENT", frequent)
     a, b = tokenizers
     expected = [direct(t, a, b) for t in TEXTS]
     counts = Counter(pair for _, links in expected for pair in set(links))
