@@ -49,20 +49,21 @@ def standardize(training: DataFrame) -> DataFrame:
     )
 
 
-def moments(training: DataFrame) -> DataFrame:
+def moments(training: DataFrame, *by: str) -> DataFrame:
     """Per fit and pair (i, j) of columns of [features..., target]: centred covariance, mean of
-    column i and row count."""
+    column i and row count. ``by`` names more columns to group by, such as a period."""
     v = F.concat(F.col("features"), F.array(F.col("target")))
-    first = training.select("network_id", "fit_name", F.posexplode(v).alias("i", "xi"), v.alias("v"))
-    pairs = first.select("network_id", "fit_name", "i", "xi", F.posexplode("v").alias("j", "xj")).where(
+    first = training.select("network_id", "fit_name", *by, F.posexplode(v).alias("i", "xi"), v.alias("v"))
+    pairs = first.select("network_id", "fit_name", *by, "i", "xi", F.posexplode("v").alias("j", "xj")).where(
         F.col("i") <= F.col("j")
     )
-    return pairs.groupBy("network_id", "fit_name", "i", "j").agg(
+    return pairs.groupBy("network_id", "fit_name", *by, "i", "j").agg(
         F.covar_pop("xi", "xj").alias("c"), F.avg("xi").alias("mi"), F.count(F.lit(1)).alias("n")
     )
 
 
-def _solve(group: pd.DataFrame) -> pd.DataFrame:
+def unpack(group: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, means and covariance matrix of a fit's moments; the target is the last column."""
     k = int(group["j"].max())
     c = np.zeros((k + 1, k + 1))
     means = np.zeros(k + 1)
@@ -70,14 +71,24 @@ def _solve(group: pd.DataFrame) -> pd.DataFrame:
         c[i, j] = c[j, i] = cov
         if i == j:
             means[i] = mi
-    n = int(group["n"].iloc[0])
+    return int(group["n"].iloc[0]), means, c
+
+
+def least_squares(means: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, float]:
+    """Coefficients and intercept from means and covariances; the target is the last column."""
+    k = len(means) - 1
     sd = np.sqrt(np.clip(np.diag(c)[:k], 0.0, None))
     scale = np.where(sd > 0, sd, 1.0)
     czz = c[:k, :k] / np.outer(scale, scale)
     czy = c[:k, k] / scale
     beta = np.linalg.pinv(czz, rcond=RCOND, hermitian=True) @ czy if k else np.zeros(0)
     coef = beta / scale
-    intercept = means[k] - float(coef @ means[:k])
+    return coef, means[k] - float(coef @ means[:k])
+
+
+def _solve(group: pd.DataFrame) -> pd.DataFrame:
+    n, means, c = unpack(group)
+    coef, intercept = least_squares(means, c)
     return pd.DataFrame(
         {
             "network_id": [group["network_id"].iloc[0]],

@@ -20,9 +20,10 @@ def _lookup(vals: Column, name) -> Column:
     return F.try_element_at(vals, name if isinstance(name, Column) else F.col(name))
 
 
-def fit_rows(snapshots: DataFrame, grid: DataFrame) -> DataFrame:
+def fit_rows(snapshots: DataFrame, grid: DataFrame, *more: Column | str) -> DataFrame:
     """One row per fit whose signals all have series and complete timestamp: raw feature values
-    ``xs``, squared ``features``, ``target``, both pressures and the point's flow."""
+    ``xs``, squared ``features``, ``target``, both pressures and the point's flow. ``more`` columns
+    of snapshots and grid are passed on."""
     rows = spread_join(snapshots, grid, "network_id", "ts")
     xs = F.transform("features", lambda name: F.try_element_at(F.col("vals"), name))
     rows = rows.select(
@@ -32,6 +33,7 @@ def fit_rows(snapshots: DataFrame, grid: DataFrame) -> DataFrame:
         _lookup(F.col("vals"), "station_pressure").alias("p_station"),
         _lookup(F.col("vals"), "point_pressure").alias("p_point"),
         F.when(F.col("flow_signal").isNotNull(), _lookup(F.col("vals"), "flow_signal")).alias("flow"),
+        *more,
     )
     present = F.forall("xs", lambda x: x.isNotNull()) & F.col("p_station").isNotNull() & F.col("p_point").isNotNull()
     return rows.where(present).withColumn("features", F.transform("xs", lambda x: x * x)).withColumn(

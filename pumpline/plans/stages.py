@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from ..operators import balance, band, ingest, prediction, regression, timeline, topology, training
+from ..functions.columns import ntz_literal
+from ..operators import balance, band, ingest, learning, prediction, quality, regression, timeline, topology, training
 from ..session import work_dir
 from ..sources.catalog import signal_kinds, signal_methods
 from ..sources.tables import Inputs
@@ -99,6 +100,12 @@ class NetworkRun:
     def balance(self) -> DataFrame:
         return balance.flow_balance(self.series, self.catalog, self.inputs.areas)
 
+    @cached_property
+    def codes(self) -> DataFrame:
+        """Quality codes with maintenance windows marked."""
+        codes = quality.quality_codes(self.series, self.kinds)
+        return quality.exclusion_codes(codes, self.catalog, self.inputs.exclusions)
+
     # Model ----------------------------------------------------------------------------------
     @cached_property
     def aligned(self) -> DataFrame:
@@ -109,6 +116,13 @@ class NetworkRun:
         used = topology.model_signals(self.inputs.points, self.inputs.stations, self.inputs.areas)
         return self._stage(balance.complete_snapshots(self.aligned, used, self.start, self.end), "snapshots")
 
+    @cached_property
+    def bins(self) -> DataFrame:
+        """Values and codes of every bin, complete or not."""
+        used = topology.model_signals(self.inputs.points, self.inputs.stations, self.inputs.areas)
+        start, end = ntz_literal(self.start), ntz_literal(self.end)
+        return self._stage(learning.network_bins(self.aligned, self.codes, used, start, end), "bins")
+
     @cached_property
     def grid(self) -> DataFrame:
         return topology.model_grid(self.inputs.points, self.inputs.stations, self.inputs.areas)

@@ -12,7 +12,7 @@ from pumpline.llm import token_alignment
 TEXTS = [
     None, "", " ", "one", "two words", "É ß 漢字 x 🙂", "<|endoftext|> <s></s> <0x41>", "a▁b", "\n\n  tab\t\x00 end ", "same text", "same text",
     "The pumping station's outlet pressure fell to 412 kPa overnight.", "antidisestablishmentarianism " * 40, "x" * 5000, " " * 3000 + "y",
-]
+]
 
 
 @pytest.fixture(scope="module")
