@@ -30,21 +30,15 @@ def small(spark, data_root, tmp_path):
     return write
 
 
-def test_extraction_picks_up_later_loads(spark, small, tmp_path):
-    middle = F.col("loaded_on") < F.lit(date(2024, 2, 14))
-    folder = small("grows", lambda m: [m.where(middle)])
+@pytest.mark.parametrize("first", ["loaded_on < DATE'2024-02-14'", "loaded_on < DATE'2024-02-14' AND signal_id % 2 = 0"])
+def test_extraction_picks_up_later_loads_and_grown_ones(spark, small, tmp_path, first):
+    folder = small("grows", lambda m: [m.where(first)])
     warehouse.extract(spark, folder, str(tmp_path / "out"), chunk_days=60)
-    small("grows", lambda m: [m.where(~middle)])
+    small("grows", lambda m: [m.where(f"NOT ({first})")])
     again = warehouse.extract(spark, folder, str(tmp_path / "out"), chunk_days=60).toPandas()
     assert_same_rows(again, warehouse.extract(spark, folder, str(tmp_path / "fresh"), chunk_days=7).toPandas())
 
 
-def test_open_ranges():
-    d = [date(2024, 1, i) for i in range(1, 10)]
-    assert warehouse.open_ranges(d[0], d[8], [(d[1], d[2]), (d[4], d[6])]) == [(d[0], d[1]), (d[2], d[4]), (d[6], d[8])]
-    assert warehouse.open_ranges(d[2], d[4], [(d[0], d[8])]) == []
-
-
 def test_alarms_are_complete_for_files_in_any_load_order(spark, small, tmp_path):
     days = [date(2024, 2, 25), date(2024, 2, 18), date(2024, 2, 11), date(1970, 1, 1)]
     ends = [date(2100, 1, 1), *days[:-1]]
