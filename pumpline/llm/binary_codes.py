@@ -40,17 +40,23 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def learn_rotation(vectors: np.ndarray, bits: int = BITS, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Mean and projection whose signs are the code: principal axes, then the rotation that brings
-    the projected vectors nearest to the corners of a cube, found by alternating least squares."""
+    the projected vectors nearest to the corners of a cube, found by alternating least squares.
+
+    Vectors of fewer components than ``bits`` would give all tables the same bits. Their code goes on
+    with the signs under further turns of that rotation, until each table can have bits of its own."""
     vectors = _unit(vectors)
     mean = vectors.mean(axis=0)
-    _, axes = np.linalg.eigh(np.cov((vectors - mean).T).reshape(len(mean), len(mean)))
+    _, axes = np.linalg.eigh((vectors - mean).T @ (vectors - mean) / len(vectors))
     axes = axes[:, ::-1][:, :bits]
     seen = (vectors - mean) @ axes
-    turn = np.linalg.qr(np.random.default_rng(7).normal(size=(axes.shape[1],) * 2))[0]
+    width, rng = axes.shape[1], np.random.default_rng(7)
+    turn = np.linalg.qr(rng.normal(size=(width, width)))[0]
     for _ in range(rounds):
         u, _, v = np.linalg.svd(seen.T @ np.where(seen @ turn >= 0, 1.0, -1.0))
         turn = u @ v
-    return mean, axes @ turn
+    further = 0 if width >= bits else -(-TABLES * WIDTH // width) - 1
+    turns = [np.eye(width), *(np.linalg.qr(rng.normal(size=(width, width)))[0] for _ in range(further))]
+    return mean, np.hstack([axes @ turn @ t for t in turns])
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000) -> DataFrame:
@@ -89,7 +95,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000)
         mean, projection = np.zeros(longest), np.eye(longest)
     bits = projection.shape[1]
     rng = np.random.default_rng(11)
-    chosen = np.stack([rng.permutation(bits)[: min(WIDTH, bits)] for _ in range(TABLES)])
+    if bits >= TABLES * WIDTH:
+        chosen = rng.permutation(bits)[: TABLES * WIDTH].reshape(TABLES, WIDTH)
+    else:
+        chosen = np.stack([rng.permutation(bits)[: min(WIDTH, bits)] for _ in range(TABLES)])
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = 2 ** np.arange(chosen.shape[1])
