@@ -220,6 +220,31 @@ def test_names_never_rule_out_an_article():
     assert read('<p>A <b class="cookie-banner">Accept</b>text</p><div class="ad">Buy</div>') == ["A text"]
 
 
+STORY = "<h1>Headline</h1><p>" + "The station was closed. " * 9 + "</p><p>It opens again on Monday.</p>"
+TOLD = ["Headline", "The station was closed. " * 8 + "The station was closed.", "It opens again on Monday."]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form action=x><nav><li>Menu</li></nav><article>{}</article><footer>Us</footer></form>",
+        "<form action=x><nav><li>Menu</li></nav><div>{}</div><footer>Us</footer></form>",
+        "<nav><li>Menu</li><article>{}</article><footer>Us</footer>",
+        "<nav><li>Menu</li><main>{}</main><footer>Us</footer>",
+        "<nav><li>Menu</li></nav><div>{}</div><article><h2>Teaser</h2><p>Read on</p></article>",
+        "<article>{}</article><section class=comments><article>Nice story, thanks for it</article><article>Yes</article></section>",
+        "<article>{}<article class=x>Nice story</article></article><article><h2>Teaser</h2></article>",
+        "<aside><article>" + "Teaser " * 99 + "</article></aside><article>{}<form><input><p>Sign up</p></form></article>",
+        "<header><h1>Our site</h1></header><div class=ad>Buy " + "now " * 99 + "</div><article>{}</article>",
+    ],
+)
+def test_the_story_is_found_with_its_headline_and_nothing_else(page):
+    assert page_text.read_page(page.format(STORY)).blocks == TOLD
+    own_header = STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1><p>By us</p></header>")
+    if "<article>{}" in page:
+        assert page_text.read_page(page.format(own_header)).blocks == TOLD
+
+
 def test_page_text_by_markup_and_by_difference(spark):
     site = "<body><div>Welcome to us</div><p>{}</p><p>{} again</p><div>All about us"
     rows = [(0, "http://a.com/x", PAGE), (1, None, None), (2, "http://b.com/1/a?q", site.format("River", "Stone")), (3, "http://b.com/1/b", site.format("Amber", "Paper"))]
