@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +63,10 @@ class ByteTokenizer:
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks={t: i for i, t in enumerate(self.tokens) if t}, special_tokens={})
+        ranks = {t: i for i, t in enumerate(self.tokens) if t}
+        if any(bytes([i]) not in ranks for i in range(256)):
+            raise ValueError("a byte-level vocabulary has a token for each single byte")
+        return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def _complete(self) -> Tokenizer:
@@ -111,36 +114,51 @@ def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ``a`` and ``b`` are the byte ends of two token sequences, whose last ends agree. Tokens without
     a link here match one to one, in order."""
     size, n = a.itemsize, len(a)
-    whole_a, whole_b, a, b = a.tobytes(), b.tobytes(), a.tolist(), b.tolist()
+    whole_a, whole_b = a.tobytes(), b.tobytes()
+    a, b = [*a.tolist(), -1], [*b.tolist(), -2]  # different ends behind the last ones stop the search
     links_a: list[int] = []
     links_b: list[int] = []
+    link_a, link_b = links_a.append, links_b.append
     i = j = 0
     while i < n:
-        step = 4
+        step = 8
         while i < n and whole_a[i * size : (i + step) * size] == whole_b[j * size : (j + step) * size]:
             i, j, step = i + step, j + step, 2 * step
         if i >= n:
             break
-        while step > 1:
+        while step > 8:
             step //= 2
             if whole_a[i * size : (i + step) * size] == whole_b[j * size : (j + step) * size]:
                 i, j = i + step, j + step
         x, y = a[i], b[j]
+        while x == y:
+            i += 1
+            j += 1
+            x, y = a[i], b[j]
+        if i >= n:
+            break
         while x != y:
-            links_a.append(i)
-            links_b.append(j)
+            link_a(i)
+            link_b(j)
             if x < y:
                 i += 1
                 x = a[i]
             else:
                 j += 1
                 y = b[j]
-        links_a.append(i)
-        links_b.append(j)
-        i, j = i + 1, j + 1
+        link_a(i)
+        link_b(j)
+        i += 1
+        j += 1
     return np.array(links_a, np.int64), np.array(links_b, np.int64)
 
 
+@cache
+def _decimal(n: int) -> np.ndarray:
+    """The digits of the numbers below ``n`` as rows of bytes, filled up with zeros, and a free byte."""
+    return np.array([str(i) for i in range(n)], "S").view(np.uint8).reshape(n, -1)[:, [*range(len(str(n - 1))), -1]]
+
+
 class Alignment:
     """The tokens of many texts, their groups and links.
 
@@ -153,14 +171,15 @@ class Alignment:
         for text in texts:
             ids = [t.encode(text) if text else [] for t in (a, b)]
             if text:
-                expected = b" " + text.encode()
-                if any(b"".join(map(t.tokens.__getitem__, x)) != expected for t, x in zip((a, b), ids, strict=True)):
+                # The other side has a token for each single byte and so restores every text.
+                if b"".join(map(b.tokens.__getitem__, ids[1])) != b" " + text.encode():
                     ids = [[], []]
             for side, x in zip(sides, ids, strict=True):
                 side.append(x)
         flat = [np.concatenate([np.zeros(0, np.int64), *(np.array(x, np.int64) for x in side)]) for side in sides]
         self.first_a, self.first_b = (np.cumsum([0, *map(len, side)]) for side in sides)
         self.a, self.b = flat
+        self.size = max(len(a.tokens), len(b.tokens))
         ends = [np.cumsum(np.array([len(x) for x in t.tokens])[ids]) for t, ids in zip((a, b), flat, strict=True)]
         link_a, link_b = shared_ends(*ends)
         one_a, one_b = np.ones(len(self.a), bool), np.ones(len(self.b), bool)
@@ -182,12 +201,10 @@ class Alignment:
         ids[place], mark[place[self.last_a]] = self.a, ord("|")
         place = np.arange(len(self.b)) + n_a[group_b + 1]
         ids[place], mark[place[self.last_b]] = self.b, ord(";")
-        width = len(str(ids.max(initial=0)))
-        power = 10 ** np.arange(width - 1, -1, -1)
-        digits = ids[:, None] // power
-        shown = np.c_[digits > 0, np.ones(len(ids), bool)]
-        shown[:, -2] = True
-        text = np.c_[(digits % 10 + ord("0")).astype(np.uint8), mark][shown].tobytes().decode()
+        digits = _decimal(self.size)[ids]
+        digits[:, -1] = mark
+        shown = digits > 0
+        text = digits[shown].tobytes().decode()
         end = np.r_[0, np.cumsum(shown.sum(axis=1))][self.first_a + self.first_b]
         return [text[x : max(x, y - 1)] for x, y in zip(end[:-1], end[1:], strict=True)]
 
