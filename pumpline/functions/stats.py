@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,18 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str, quantiles: di
         out = out.withColumn(name, (lo_v + frac * (hi_v - lo_v)).cast("double"))
     drops = ["_n"] + [f"_{n}_{s}" for n in quantiles for s in ("lo", "hi")]
     return out.drop(*drops)
+
+
+def with_quantiles(counts: DataFrame, group: list[str], value: str, times: str, quantiles: dict[str, float]) -> DataFrame:
+    """Add each named quantile of a group to its rows, of which each stands for ``times`` equal values.
+
+    Same results as ``exact_percentiles`` over all values, from running totals of the distinct ones."""
+    whole = Window.partitionBy(*group)
+    rows = counts.withColumns({"_upto": F.sum(times).over(whole.orderBy(value)), "_total": F.sum(times).over(whole)})
+
+    def quantile(q: float) -> Column:
+        place = F.lit(q) * (F.col("_total") - 1)
+        low, high = (F.min(F.when(F.col("_upto") > edge, F.col(value))).over(whole) for edge in (F.floor(place), F.ceil(place)))
+        return low + (high - low) * (place - F.floor(place))
+
+    return rows.withColumns({name: quantile(q) for name, q in quantiles.items()}).drop("_upto", "_total")

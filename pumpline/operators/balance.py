@@ -36,6 +36,34 @@ def flow_balance(series: DataFrame, tag_catalog: DataFrame, areas: DataFrame) ->
     )
 
 
+def daily_volumes(
+    series: DataFrame, codes: DataFrame, balance: DataFrame, tag_catalog: DataFrame, minutes: int = config.BIN_MINUTES
+) -> DataFrame:
+    """Volumes into and out of each area per date, from flows per hour, with the lowest net flow.
+
+    ``n_expected`` is the number of values that the area's meters owe for the date, those without any
+    data included; ``n_missing`` of them are not there and ``n_good`` have quality code 1. Codes never
+    change a volume."""
+    area = ["network_id", "area"]
+    members = area_members(tag_catalog).groupBy(*area, "signal").agg(F.max(F.col("sign") > 0).alias("enters"), F.max(F.col("sign") < 0).alias("leaves"))
+    rows = series.select("network_id", "signal", "ts", "value").unionByName(codes.select("network_id", "signal", "ts", "code"), allowMissingColumns=True)
+
+    def volume(flows: str):
+        return F.coalesce(F.sum(F.when(F.col(flows), F.col("value"))), F.lit(0.0)) * F.lit(minutes / 60)
+
+    metered = rows.join(members, ["network_id", "signal"]).groupBy(*area, F.to_date("ts").alias("day")).agg(
+        volume("enters").alias("inflow_m3"), volume("leaves").alias("outflow_m3"), F.count("value").alias("_present"),
+        F.count_if(F.col("code") == config.CODE_GOOD).alias("n_good"),
+    )
+    days = balance.groupBy(*area, F.to_date("ts").alias("day")).agg(F.min("value").alias("min_net"), F.count_distinct("ts").alias("_bins"))
+    owed = F.col("_bins") * F.col("_members")
+    days = days.join(members.groupBy(*area).agg(F.count(F.lit(1)).alias("_members")), area, "left").join(metered, [*area, "day"], "left").fillna(0)
+    return days.select(
+        *area, "day", "inflow_m3", "outflow_m3", (F.col("inflow_m3") - F.col("outflow_m3")).alias("net_m3"), "min_net",
+        owed.alias("n_expected"), (owed - F.col("_present")).alias("n_missing"), "n_good",
+    )
+
+
 def align_series(series: DataFrame, balance: DataFrame) -> DataFrame:
     """The regular series and the area balances (named by balance_signal) as one long table."""
     return series.select("network_id", "signal", "ts", "value").unionByName(

@@ -10,7 +10,7 @@ from .. import config
 from ..functions.columns import MICROS_PER_HOUR, bin_grid, hour_start, seconds_between
 from ..functions.joins import spread_join
 from ..functions.sequence import time_block, with_previous
-from ..functions.stats import exact_percentiles
+from ..functions.stats import with_quantiles
 from .ingest import NAMED_READINGS_CTE, series_list
 
 
@@ -19,16 +19,17 @@ def network_spans(series: DataFrame) -> DataFrame:
     return series.groupBy("network_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
-def hour_grid(series: DataFrame) -> DataFrame:
-    """(network_id, ts) for every hour from the hour of a network's first timestamp to that of
-    its last."""
-    hours = network_spans(series).select("network_id", F.explode(bin_grid("first_ts", "last_ts", 60)).alias("ts"))
-    return hours.repartition("network_id", "ts")
+def _count_hours(raw: DataFrame) -> DataFrame:
+    """Readings per series and hour that has any."""
+    return raw.groupBy("network_id", "signal", hour_start("ts").alias("ts")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _hourly(raw: DataFrame, signals: DataFrame) -> DataFrame:
-    counts = raw.groupBy("network_id", "signal", hour_start("ts").alias("ts")).agg(F.count(F.lit(1)).alias("n"))
-    cells = spread_join(hour_grid(raw), signals, "network_id", "ts")
+def _hourly(counts: DataFrame, signals: DataFrame) -> DataFrame:
+    """Counts of the given signals for every hour from a network's first to its last.
+
+    The hours come from the counts themselves, so that readings are read and grouped once."""
+    hours = network_spans(counts).select("network_id", F.explode(bin_grid("first_ts", "last_ts", 60)).alias("ts"))
+    cells = spread_join(hours.repartition("network_id", "ts"), signals, "network_id", "ts")
     return cells.join(counts, ["network_id", "signal", "ts"], "left").select(
         "network_id", "signal", "ts", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )
@@ -36,7 +37,8 @@ def _hourly(raw: DataFrame, signals: DataFrame) -> DataFrame:
 
 def hourly_counts(raw: DataFrame) -> DataFrame:
     """Raw readings per series and hour of its network's hour grid, 0 for empty hours."""
-    return _hourly(raw, series_list(raw))
+    counts = _count_hours(raw)
+    return _hourly(counts, series_list(counts))
 
 
 def availability_timeline(raw: DataFrame) -> DataFrame:
@@ -53,51 +55,27 @@ def availability_timeline(raw: DataFrame) -> DataFrame:
 
 def catalog_hourly_counts(raw: DataFrame, tag_catalog: DataFrame) -> DataFrame:
     """Hourly counts of every catalogued signal of a network with data; 0 for signals without."""
+    counts = _count_hours(raw)
     signals = tag_catalog.select("network_id", "signal").distinct().join(
-        raw.select("network_id").distinct(), "network_id", "left_semi"
+        counts.select("network_id").distinct(), "network_id", "left_semi"
     )
-    return _hourly(raw, signals)
+    return _hourly(counts, signals)
 
 
 def density_summary(raw: DataFrame, tag_catalog: DataFrame, target: int = config.TARGET_PER_HOUR) -> DataFrame:
     """Box-plot statistics of hourly counts per catalogued signal: quartiles, whiskers (the most
     extreme counts within 1.5 interquartile ranges of the box), outliers and hours below target."""
-    hourly = catalog_hourly_counts(raw, tag_catalog)
-    boxes = exact_percentiles(
-        hourly,
-        ["network_id", "signal"],
-        "n",
-        {"q1": 0.25, "median": 0.5, "q3": 0.75},
-        extra_aggs=[
-            F.count(F.lit(1)).alias("n_hours"),
-            F.count_if(F.col("n") < target).alias("below_target"),
-        ],
-    )
-    iqr = F.col("q3") - F.col("q1")
-    fences = boxes.select(
-        "network_id", "signal", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi")
-    )
-    inside = (F.col("n") >= F.col("_lo")) & (F.col("n") <= F.col("_hi"))
-    whiskers = (
-        hourly.join(fences, ["network_id", "signal"])
-        .groupBy("network_id", "signal")
-        .agg(
-            F.min(F.when(inside, F.col("n"))).alias("whisker_low"),
-            F.max(F.when(inside, F.col("n"))).alias("whisker_high"),
-            F.count_if(~inside).alias("n_outliers"),
-        )
-    )
-    return boxes.join(whiskers, ["network_id", "signal"]).select(
-        "network_id",
-        "signal",
-        F.col("n_hours").cast("long"),
-        "q1",
-        "median",
-        "q3",
-        F.col("whisker_low").cast("long"),
-        F.col("whisker_high").cast("long"),
-        F.col("n_outliers").cast("long"),
-        F.col("below_target").cast("long"),
+    hours = catalog_hourly_counts(raw, tag_catalog).groupBy("network_id", "signal", "n").agg(F.count(F.lit(1)).alias("hours"))
+    boxes = with_quantiles(hours, ["network_id", "signal"], "n", "hours", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = F.col("n").between(F.col("q1") - reach, F.col("q3") + reach)
+    return boxes.groupBy("network_id", "signal").agg(
+        F.sum("hours").alias("n_hours"),
+        *(F.first(c).alias(c) for c in ("q1", "median", "q3")),
+        F.min(F.when(inside, F.col("n"))).alias("whisker_low"),
+        F.max(F.when(inside, F.col("n"))).alias("whisker_high"),
+        F.sum(F.when(inside, 0).otherwise(F.col("hours"))).alias("n_outliers"),
+        F.sum(F.when(F.col("n") < target, F.col("hours")).otherwise(0)).alias("below_target"),
     )
 
 

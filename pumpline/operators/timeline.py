@@ -158,7 +158,8 @@ def on_grid(means: DataFrame, spans_from: DataFrame, minutes: int = config.BIN_M
 
 def resample_mean(raw: DataFrame, minutes: int = config.BIN_MINUTES) -> DataFrame:
     """Raw values averaged into bins, without gap filling."""
-    return bin_series(raw, raw, minutes)
+    means = raw.groupBy("network_id", "signal", bin_start("ts", minutes).alias("ts")).agg(F.avg("value").alias("value"))
+    return on_grid(means, means, minutes)
 
 
 def resampled_series(

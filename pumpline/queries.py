@@ -24,6 +24,12 @@ def _run(spark: SparkSession, folder: str) -> NetworkRun:
     return NetworkRun(spark, folder)
 
 
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw series for a report that goes through it once, without a stored copy."""
+    i = Inputs(spark, folder)
+    return ingest.raw_series(i.measurements, i.signals, i.tag_catalog)
+
+
 # Ingest ---------------------------------------------------------------------------------------
 def dimension_join(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
@@ -78,29 +84,27 @@ def exclusion_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 # Coverage -------------------------------------------------------------------------------------
 def hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.hourly_counts(_run(spark, folder).raw)
+    return coverage.hourly_counts(_raw(spark, folder))
 
 
 def availability_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.availability_timeline(_run(spark, folder).raw)
+    return coverage.availability_timeline(_raw(spark, folder))
 
 
 def density_summary(spark: SparkSession, folder: str) -> DataFrame:
-    r = _run(spark, folder)
-    return coverage.density_summary(r.raw, r.catalog)
+    return coverage.density_summary(_raw(spark, folder), Inputs(spark, folder).tag_catalog)
 
 
 def approx_density_summary(spark: SparkSession, folder: str) -> DataFrame:
-    r = _run(spark, folder)
-    return coverage.approx_density_summary(r.raw, r.catalog)
+    return coverage.approx_density_summary(_raw(spark, folder), Inputs(spark, folder).tag_catalog)
 
 
 def coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.coverage_daily(_run(spark, folder).raw)
+    return coverage.coverage_daily(_raw(spark, folder))
 
 
 def data_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.data_gaps(_run(spark, folder).raw)
+    return coverage.data_gaps(_raw(spark, folder))
 
 
 def approx_active_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,12 +112,12 @@ def approx_active_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.approx_value_quantiles(_run(spark, folder).raw)
+    return coverage.approx_value_quantiles(_raw(spark, folder))
 
 
 # Timeline -------------------------------------------------------------------------------------
 def resample_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return timeline.resample_mean(_run(spark, folder).raw)
+    return timeline.resample_mean(_raw(spark, folder))
 
 
 def interpolate_linear(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +138,8 @@ def time_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_net_consumption(spark: SparkSession, folder: str) -> DataFrame:
-    r = _run(spark, folder)
-    return balance.flow_balance(timeline.resample_mean(r.raw), r.catalog, r.inputs.areas)
+    i = Inputs(spark, folder)
+    return balance.flow_balance(timeline.resample_mean(_raw(spark, folder)), i.tag_catalog, i.areas)
 
 
 # Validate -------------------------------------------------------------------------------------
@@ -164,7 +168,7 @@ def quality_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stuck_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.stuck_episodes(_run(spark, folder).raw)
+    return quality.stuck_episodes(_raw(spark, folder))
 
 
 def signal_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,6 +180,11 @@ def flow_balance(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).balance
 
 
+def area_daily_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    r = _run(spark, folder)
+    return balance.daily_volumes(r.series, r.codes, r.balance, r.catalog)
+
+
 def align_series(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).aligned
 
