@@ -9,14 +9,15 @@ filled values, and between two observations a fill is a simple function of posit
   Σ(p - p0) = n·((x - p0) + (y - p0))/2;
 * linear by time: the same with Σ(t - t0), taken from running sums of timestamps within each
   hour of the timeline (exact in 64-bit integers);
-* forward, backward and zero-order holds: n·v0 or n·v1.
+* forward, backward and zero-order holds: n·v0 or n·v1;
+* nearest: m·v0 + (n - m)·v1, where m positions lie up to the gap's midpoint in time, found by
+  one lookup on the timeline per gap.
 
 So each pair of consecutive observations becomes one piece per bin it spans, and the timeline
 is reduced to per-bin position ranges and running time sums. The small derived tables (block
 offsets, per-bin ranges, network edges) are joined plainly: adaptive execution measures them
 after their shuffle and broadcasts them when they are small. Work grows with readings plus
-bins, not with their product. The ``nearest`` method needs the split point inside a gap, so its
-(rare) signals are filled on the timeline and averaged.
+bins, not with their product.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, bin_grid, bin_start, micros
+from ..functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, bin_grid, bin_start, from_micros, micros
 from ..functions.sequence import time_block, with_previous
 from .ingest import series_list
-from .timeline import fill_gaps, on_grid
+from .timeline import on_grid
 
 _HOLD_AFTER_LAST = ("linear", "time", "ffill", "pad")
 
@@ -86,14 +87,40 @@ def _block_for(minutes: int, block_micros: int) -> int:
     return MICROS_PER_DAY
 
 
-def _piece_sum(method, n, v0, v1, p_rel_sum, t_rel_sum, p_span, t_span):
+def _gaps(obs: DataFrame) -> DataFrame:
+    """Pairs of consecutive observations with timeline positions between them."""
+    paired = with_previous(obs, ["network_id", "signal"], "ts", "block", ["position", "t_us", "ctb", "value"])
+    return paired.where(F.col("prev_position").isNotNull() & (F.col("position") - F.col("prev_position") > 1)).select(
+        "network_id", "signal", "method",
+        F.col("prev_position").alias("p0"), F.col("prev_t_us").alias("t0"), F.col("prev_ctb").alias("ct0"),
+        F.col("prev_value").alias("v0"),
+        F.col("position").alias("p1"), F.col("t_us").alias("t1"), F.col("ctb").alias("ct1"), F.col("value").alias("v1"),
+    )
+
+
+def _with_midpoint(gaps: DataFrame, tl: DataFrame, block_micros: int) -> DataFrame:
+    """Add ``mid``, the midpoint of each gap in microseconds, and ``pm``, the last position at or
+    before it; null when the midpoint's block has none.
+
+    Gaps and timeline are sorted together within (network, block)."""
+    gaps = gaps.withColumn("mid", F.shiftright(F.col("t0") + F.col("t1"), 1))
+    rows = gaps.withColumns({"block": F.floor(F.col("mid") / F.lit(block_micros)), "_t": F.col("mid")}).unionByName(
+        tl.select("network_id", "block", F.col("t_us").alias("_t"), "position"), allowMissingColumns=True
+    )
+    upto = Window.partitionBy("network_id", "block").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("pm", F.max("position").over(upto)).where(F.col("signal").isNotNull()).drop("block", "_t", "position")
+
+
+def _piece_sum(method, n, v0, v1, p_rel_sum, t_rel_sum, p_span, t_span, early):
     """Sum of the filled values of ``n`` interior positions of a gap between (p0, t0, v0) and
-    (p1, t1, v1); ``p_rel_sum`` and ``t_rel_sum`` are Σ(p - p0) and Σ(t - t0) over them."""
+    (p1, t1, v1); ``p_rel_sum`` and ``t_rel_sum`` are Σ(p - p0) and Σ(t - t0) over them, and
+    ``early`` of them are no later than the gap's midpoint."""
     return (
         F.when(method == "linear", n * v0 + (v1 - v0) * p_rel_sum / p_span)
         .when(method.isin("time", "slinear"), n * v0 + (v1 - v0) * t_rel_sum / t_span)
         .when(method.isin("ffill", "pad", "zero"), n * v0)
         .when(method == "bfill", n * v1)
+        .when(method == "nearest", early * v0 + (n - early) * v1)
     )
 
 
@@ -127,24 +154,18 @@ def resampled_by_segments(
     )
     if cached is not None:
         cached.extend([tl, obs])
-    segmented = obs.where(F.col("method") != "nearest")
 
     # Observed values count in their own bin.
-    observed = segmented.select(
+    observed = obs.select(
         "network_id", "signal", bin_start("ts", minutes).alias("bin"), F.col("value").alias("s"), F.lit(1).alias("c")
     )
 
     # Interior of each gap between consecutive observations, split by bin.
-    paired = with_previous(segmented, ["network_id", "signal"], "ts", "block", ["position", "t_us", "ctb", "value"])
-    gaps = paired.where(F.col("prev_position").isNotNull() & (F.col("position") - F.col("prev_position") > 1))
-    gaps = gaps.select(
-        "network_id", "signal", "method",
-        F.col("prev_position").alias("p0"), F.col("prev_t_us").alias("t0"), F.col("prev_ctb").alias("ct0"),
-        F.col("prev_value").alias("v0"),
-        F.col("position").alias("p1"), F.col("t_us").alias("t1"), F.col("ctb").alias("ct1"), F.col("value").alias("v1"),
-        F.explode(bin_grid(F.timestamp_add("MICROSECOND", F.col("prev_t_us"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")),
-                           "ts", minutes)).alias("bin"),
-    ).join(bins, ["network_id", "bin"])
+    is_nearest = F.col("method") == "nearest"
+    gaps = _gaps(obs.where(~is_nearest)).unionByName(
+        _with_midpoint(_gaps(obs.where(is_nearest)), tl, block_micros), allowMissingColumns=True
+    )
+    gaps = gaps.withColumn("bin", F.explode(bin_grid(from_micros("t0"), from_micros("t1"), minutes))).join(bins, ["network_id", "bin"])
     x = F.greatest(F.col("p0") + 1, F.col("fp"))
     y = F.least(F.col("p1") - 1, F.col("lp"))
     gaps = gaps.withColumn("x", x).withColumn("y", y).where(F.col("x") <= F.col("y"))
@@ -156,17 +177,20 @@ def resampled_by_segments(
     ct_y = F.when(F.col("y") == F.col("lp"), F.col("ct_last")).otherwise(F.col("ct1") - (F.col("t1") - block_start))
     t_rel = ((ct_y - ct_x) - n * (F.col("t0") - block_start)).cast("double")
     p_rel = n.cast("double") * ((F.col("x") - F.col("p0")) + (F.col("y") - F.col("p0"))).cast("double") / 2.0
+    upto_mid = F.greatest(F.lit(0), F.least("y", F.coalesce("pm", F.lit(0))) - F.col("x") + 1)
+    early = F.when(micros("bin") + F.lit(minutes * MICROS_PER_MINUTE) <= F.col("mid"), n).otherwise(upto_mid)
     interior = gaps.select(
         "network_id", "signal", "bin",
         _piece_sum(
             F.col("method"), n.cast("double"), F.col("v0"), F.col("v1"), p_rel, t_rel,
             (F.col("p1") - F.col("p0")).cast("double"), (F.col("t1") - F.col("t0")).cast("double"),
+            early.cast("double"),
         ).alias("s"),
-        F.when(F.col("method").isin("linear", "time", "slinear", "ffill", "pad", "zero", "bfill"), n).alias("c"),
+        F.when(F.col("method").isin(*config.FILL_METHODS), n).alias("c"),
     )
 
     # Before the first observation (backward fill) and after the last one (hold).
-    ends = segmented.groupBy("network_id", "signal", "method").agg(
+    ends = obs.groupBy("network_id", "signal", "method").agg(
         F.min(F.struct("position", "ts", "value")).alias("first"), F.max(F.struct("position", "ts", "value")).alias("last")
     )
     edges = bins.groupBy("network_id").agg(F.min("bin").alias("first_bin"), F.max("bin").alias("last_bin"), F.max("lp").alias("last_pos"))
@@ -191,11 +215,4 @@ def resampled_by_segments(
     means = contributions.groupBy("network_id", "signal", "bin").agg(
         (F.sum("s") / F.sum("c")).alias("value")
     ).withColumnRenamed("bin", "ts")
-
-    nearest = series.where(F.col("method") == "nearest").select("network_id", "signal", "method")
-    if methods is not None and methods.where(F.col("method") == "nearest").limit(1).count():
-        filled = fill_gaps(raw, nearest, block_micros, only=nearest)
-        means = means.unionByName(
-            filled.groupBy("network_id", "signal", bin_start("ts", minutes).alias("ts")).agg(F.avg("value").alias("value"))
-        )
     return on_grid(means, raw, minutes)

@@ -93,7 +93,11 @@ class NetworkRun:
 
     @cached_property
     def series(self) -> DataFrame:
-        return self._stage(timeline.resampled_series(self.raw, self.methods), "series")
+        cached: list[DataFrame] = []
+        series = self._stage(timeline.resampled_series(self.raw, self.methods, cached=cached), "series")
+        for table in cached:
+            table.unpersist()
+        return series
 
     # Validate -------------------------------------------------------------------------------
     @cached_property
