@@ -19,10 +19,36 @@ from .tables import map_batches, sample_by_class
 from .text import LETTER, utf8
 
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 16
+#: Windows that go through the network at once.
+GROUP = 1024
 #: What the network sees: lower-cased letters; all other bytes look like blanks.
 _SEEN = np.where(LETTER, np.arange(256), 32).astype(np.uint8)
 
 
+class TextWindows:
+    """Windows that cover every whole text of a column; ``row`` holds the text of each.
+
+    The last window of a text ends with it; a text shorter than a window is filled up with blanks.
+    Indexing cuts the asked windows out, so that a very long text never has all of them in memory."""
+
+    def __init__(self, column: pa.Array):
+        data, offsets = utf8(pc.utf8_lower(column))
+        self._seen = np.append(_SEEN[data], np.uint8(32))
+        sizes = np.diff(offsets)
+        counts = -(-sizes // WINDOW)
+        self.row = np.repeat(np.arange(len(sizes)), counts)
+        nth = np.arange(len(self.row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self._start = offsets[self.row] + np.minimum(nth * WINDOW, np.maximum(sizes[self.row] - WINDOW, 0))
+        self._end = offsets[self.row + 1]
+
+    def __len__(self) -> int:
+        return len(self.row)
+
+    def __getitem__(self, picked: np.ndarray | slice) -> np.ndarray:
+        at = self._start[picked][:, None] + np.arange(WINDOW)
+        return self._seen[np.where(at < self._end[picked][:, None], at, len(self._seen) - 1)]
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -45,27 +71,20 @@ class LanguageModel:
         pooled = np.concatenate([r.max(axis=1) for r in self.responses(windows)], axis=1)
         return _softmax(np.maximum(pooled + self.bias, 0) @ self.weights + self.offset)
 
+    def totals(self, windows: TextWindows, texts: int) -> np.ndarray:
+        """The probabilities of each text's windows added up, from GROUP windows at a time."""
+        total = np.zeros((texts, len(self.languages)))
+        for i in range(0, len(windows), GROUP):
+            part = slice(i, i + GROUP)
+            np.add.at(total, windows.row[part], self.probabilities(windows[part]))
+        return total
+
 
 def _softmax(x: np.ndarray) -> np.ndarray:
     x = np.exp(x - x.max(axis=1, keepdims=True))
     return x / x.sum(axis=1, keepdims=True)
 
 
-def text_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that cover every whole text, and the row of each. The last one of a text ends with
-    it; a text shorter than a window is filled up with blanks."""
-    data, offsets = utf8(pc.utf8_lower(column))
-    sizes = np.diff(offsets)
-    counts = -(-sizes // WINDOW)
-    row = np.repeat(np.arange(len(sizes)), counts)
-    nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    start = np.minimum(nth * WINDOW, np.maximum(sizes[row] - WINDOW, 0))
-    at = start[:, None] + np.arange(WINDOW)
-    inside = at < sizes[row][:, None]
-    seen = np.append(_SEEN[data], np.uint8(32))
-    return np.where(inside, seen[np.where(inside, at + offsets[row][:, None], len(data))], np.uint8(32)), row
-
-
 def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], steps: int = 400, batch: int = 128) -> LanguageModel:
     """Fit the network by Adam; through the pooling, only the strongest positions have a gradient."""
     rng = np.random.default_rng(5)
@@ -112,7 +131,8 @@ def learn_language(labelled: DataFrame, per_language: int = 1500, windows: int =
     rows = labelled.where("lang is not null and text is not null").select("text", F.col("lang").cast("string").alias("lang"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        seen, row = text_windows(batch.column("text"))
+        seen = TextWindows(batch.column("text"))
+        row = seen.row
         first = np.searchsorted(row, np.arange(len(batch)))
         n = np.diff(np.append(first, len(row)))
         full = np.flatnonzero(n)
@@ -139,13 +159,12 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
         languages, score = np.full(len(batch), "und", object), np.zeros(len(batch))
-        seen, row = text_windows(batch.column("text"))
-        if model and len(row):
-            total = np.zeros((len(batch), len(model.languages)))
-            np.add.at(total, row, model.probabilities(seen))
+        seen = TextWindows(batch.column("text"))
+        if model and len(seen):
+            total = model.totals(seen, len(batch))
             known = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
             languages[known] = np.array(model.languages, object)[total[known].argmax(axis=1)]
-            score[known] = np.clip(total[known].max(axis=1) / np.bincount(row, minlength=len(batch))[known], 0, 1)
+            score[known] = np.clip(total[known].max(axis=1) / np.bincount(seen.row, minlength=len(batch))[known], 0, 1)
         return pa.record_batch([batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", has_letter)
