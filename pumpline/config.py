@@ -24,6 +24,8 @@ MODEL_END = datetime(2100, 1, 1)
 CHUNK_DAYS = 60
 # Default outage threshold for the gap report, in seconds.
 GAP_SECONDS = 3600
+# A signal is live at a time if it has a reading at most this many minutes away.
+LIVE_MINUTES = 60
 # Minimum run length of the stuck-value report.
 STUCK_MIN_READINGS = 10
 

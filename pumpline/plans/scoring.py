@@ -1,4 +1,5 @@
-"""Jobs around learned pressure models: score new days, repair pressures, test models on unseen weeks.
+"""Jobs around learned pressure models: score new days, find incidents and set points, forecast,
+repair pressures, test models on unseen weeks.
 
 ``learn`` writes two tables, the winning models and their band. Everything else reads those tables
 and fits nothing, so days can be scored as they arrive with models learned once.
@@ -10,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from ..operators import learning
+from ..operators import learning, topology, watch
 from ..session import run_dir
+from ..sources.catalog import area_members
 from ..sources.tables import write_table
 from .stages import NetworkRun
 
@@ -111,3 +113,35 @@ def backtest_run(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
         F.avg((F.col("side") == "inside").cast("double")).alias("share_inside"),
     )
+
+
+def pressure_incidents(spark: SparkSession, folder: str, days: int = SCORED_DAYS) -> DataFrame:
+    """Spells of the newest days in which a point's pressure left its band, with the points that agree."""
+    run, out_dir = NetworkRun(spark, folder), run_dir(spark, "incidents")
+    bins = newest_days(run.bins, days)
+    learn(run, bins, out_dir)
+    outside = score(run, bins.where("period = 1 AND complete"), out_dir).where("side <> 'inside'")
+    return watch.pressure_incidents(watch.with_inputs(write_table(outside, f"{out_dir}/alarms"), run.grid, run.states, area_members(run.catalog)))
+
+
+def station_setpoints(spark: SparkSession, folder: str, days: int = SCORED_DAYS) -> DataFrame:
+    """The outlet pressure that each station needed in the newest days, per hour of the day."""
+    run, out_dir = NetworkRun(spark, folder), run_dir(spark, "setpoints")
+    learn(run, run.bins.withColumn("period", F.lit(0)), out_dir)
+    bins = newest_days(run.bins, days).where("period = 1 AND complete")
+    scored = write_table(score(run, bins, out_dir).where("good AND lower IS NOT NULL AND upper IS NOT NULL"), f"{out_dir}/scored")
+    return watch.station_setpoints(watch.with_inputs(scored, run.grid, run.states, area_members(run.catalog)))
+
+
+def pressure_forecast(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Each point's pressure and band for the days after the data, from what is typical for the weekday and
+    time: medians of good values, and of all values of a balance."""
+    run, out_dir = NetworkRun(spark, folder), run_dir(spark, "forecast")
+    learn(run, run.bins.withColumn("period", F.lit(0)), out_dir)
+    used = topology.model_signals(run.inputs.points, run.inputs.stations, run.inputs.areas)
+    good = run.series.join(run.codes.where(F.col("code") == config.CODE_GOOD), ["network_id", "signal", "ts"], "left_semi")
+    balances = run.balance.select("network_id", F.col("balance_signal").alias("signal"), "ts", "value")
+    values = good.select(*balances.columns).unionByName(balances).join(used, ["network_id", "signal"], "left_semi")
+    week = watch.typical_week(values, _dates(run.bins), days).withColumn("codes", F.create_map().cast("map<string,int>"))
+    forecast = score(run, week, out_dir)
+    return write_table(forecast.select("network_id", "point", "ts", "predicted", "lower", "upper"), f"{out_dir}/forecast")

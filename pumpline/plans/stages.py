@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.columns import ntz_literal
-from ..operators import balance, band, ingest, learning, prediction, quality, regression, timeline, topology, training
+from ..operators import balance, band, ingest, learning, prediction, quality, regression, timeline, topology, training, watch
 from ..session import work_dir
 from ..sources.catalog import signal_kinds, signal_methods
 from ..sources.tables import Inputs
@@ -110,6 +110,11 @@ class NetworkRun:
         codes = quality.quality_codes(self.series, self.kinds)
         return quality.exclusion_codes(codes, self.catalog, self.inputs.exclusions)
 
+    @cached_property
+    def states(self) -> DataFrame:
+        """Value, quality code and liveness of every series and bin."""
+        return watch.signal_states(self.series, self.codes, watch.live_bins(self.raw))
+
     # Model ----------------------------------------------------------------------------------
     @cached_property
     def aligned(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import band, balance, coverage, ingest, prediction, quality, regression, timeline, topology, training
+from .operators import band, balance, coverage, ingest, prediction, quality, regression, timeline, topology, training, watch
 from .plans.stages import NetworkRun
 from .sources import catalog as catalog_source
 from .session import run_dir
@@ -185,6 +185,12 @@ def area_daily_volumes(spark: SparkSession, folder: str) -> DataFrame:
     return balance.daily_volumes(r.series, r.codes, r.balance, r.catalog)
 
 
+def leak_watch(spark: SparkSession, folder: str) -> DataFrame:
+    """Nights on which an area draws more than it usually does."""
+    r = _run(spark, folder)
+    return watch.leak_watch(r.balance, r.states, catalog_source.area_members(r.catalog))
+
+
 def align_series(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).aligned
 
