@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import band, balance, coverage, ingest, prediction, quality, regression, timeline, topology, training, watch
+from .operators import balance, band, coverage, fill_trial, ingest, prediction, quality, regression, timeline, topology, training, watch
 from .plans.stages import NetworkRun
 from .sources import catalog as catalog_source
 from .session import run_dir
@@ -129,6 +129,12 @@ def interpolate_by_config(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.interpolate_by_config(r.raw, r.methods)
 
 
+def fill_method_trial(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of each gap fill method per signal, to set the catalog's method."""
+    r = _run(spark, folder)
+    return fill_trial.fill_method_trial(r.raw, r.catalog)
+
+
 def resampled_series(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).series.select(*SERIES_COLUMNS)
 
