@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from .text import Spans, slices, utf8
 
 #: Distinct words whose pieces a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: What each piece costs besides its rank where the vocabulary is one of merges.
+MERGED = 5.0
 
 
 @dataclass
@@ -34,7 +37,8 @@ class Pieces:
         """Read a SentencePiece model file with byte pieces.
 
         A file of merges gives ranks in place of log probabilities. Frequencies of pieces fall about
-        as their rank rises, so rank r counts as the log probability -log(r + 2)."""
+        as their rank rises, so rank r counts as -log(r + 2), less MERGED for each piece: merging goes
+        on while it can, and so ends with few pieces."""
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -45,7 +49,7 @@ class Pieces:
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         scores = np.array([model.get_score(i) for i in plain])
         if len(plain) and (scores == np.round(scores)).all():
-            scores = -np.log(2 - scores)
+            scores = -np.log(2 - scores) - MERGED
         texts = {model.id_to_piece(i).replace("▁", " "): (i, float(s)) for i, s in zip(plain, scores, strict=True)}
         if any(" " in t.lstrip(" ") for t in texts):
             raise ValueError("the model has pieces that reach over the end of a word")
@@ -181,16 +185,22 @@ def decode_ids(ids: np.ndarray, offsets: np.ndarray, table: tuple[np.ndarray, np
     return data[_ragged(begin[ids], sizes)], total[offsets]
 
 
+def _marked(column: pa.Array) -> pa.Array:
+    """Texts with the blank that marks their first word as the beginning of one; empty ones stay."""
+    return pc.if_else(pc.equal(column, ""), column, pc.binary_join_element_wise("", column, " "))
+
+
 def encode(documents: DataFrame, pieces: Pieces, size: int = 1 << 19) -> DataFrame:
     """The pieces of each whole text: ``doc_id, ids, n_tokens`` and ``restored``.
 
     ``restored`` tells whether decoding the ids gives the very text back. White space and the mark
-    that SentencePiece writes for a blank are kept as they are. A null text has no ids (null)."""
+    that SentencePiece writes for a blank are kept as they are, and a text begins with the mark of a
+    word, as the tokenizer has it. A null text has no ids (null)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, table = Encoder(pieces), pieces.bytes_by_id()
         for batch in slices(batches, "text", size):
-            column = batch.column("text")
+            column = _marked(batch.column("text"))
             ids, first = encoder.encode(column)
             back, offsets = decode_ids(ids, first, table)
             data, true = utf8(column)
@@ -207,7 +217,7 @@ def encode(documents: DataFrame, pieces: Pieces, size: int = 1 << 19) -> DataFra
 
 
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
-    """The texts of ``doc_id, ids``: ``doc_id, text``. Null ids give a null text. Ids that are null
+    """The texts of ``doc_id, ids``: ``doc_id, text``, without the mark of the first word. Null ids give a null text. Ids that are null
     or that the vocabulary lacks raise an error."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +231,7 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
                 raise ValueError("ids are not of this vocabulary")
             data, offsets = decode_ids(ids.to_numpy(), first, table)
             raw = data.tobytes()
-            texts = [None if gone else raw[s:e].decode("utf-8", "replace") for s, e, gone in zip(offsets[:-1], offsets[1:], column.is_null().to_pylist(), strict=True)]
+            texts = [None if gone else raw[s + 1 : e].decode("utf-8", "replace") for s, e, gone in zip(offsets[:-1], offsets[1:], column.is_null().to_pylist(), strict=True)]
             yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     return encoded.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("ids").cast("array<int>").alias("ids")).mapInArrow(run, "doc_id long, text string")
