@@ -14,3 +14,11 @@ def test_series_keeps_no_copy_of_the_readings(spark):
     series = timeline.resampled_series(raw, methods)
     assert series.where("value is not null").count() > 0
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) == kept
+
+
+def test_filled_rows_are_not_moved(spark):
+    start = datetime(2024, 2, 5)
+    raw = spark.createDataFrame([("n1", "a", start, 1.0)], "network_id string, signal string, ts timestamp_ntz, value double")
+    plan = timeline.fill_gaps(raw)._jdf.queryExecution().executedPlan().toString()
+    made, rows, _ = plan.partition("Generate inline")
+    assert rows and "Exchange" not in made
