@@ -1,6 +1,6 @@
 """Streaming ingestion and continuously maintained aggregates.
 
-Readings are read as a file stream (one file per warehouse load, in load order); the
+Readings are read as a file stream, oldest files first, many small ones in a micro-batch; the
 transmitter dimension and catalog are static and broadcast. Every query keeps its progress in
 a checkpoint folder beside its output, so a stopped query resumes where it stopped:
 
@@ -46,10 +46,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def measurement_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The measurements table of ``folder`` as a stream of new files."""
+def measurement_stream(spark: SparkSession, folder: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """The measurements table of ``folder`` as a stream of new files.
+
+    Each micro-batch loads and stores the state of all partitions and reads the catalog again, so
+    batches are cut by size: their number does not grow with the number of files."""
     path = table_path(folder, "measurements")
-    reader = spark.readStream.schema(schemas.MEASUREMENTS).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.MEASUREMENTS).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(path.rsplit("/", 1)[0])

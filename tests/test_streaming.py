@@ -98,3 +98,14 @@ def test_flow_balance_matches_batch(spark, split_folder, streamed):
         F.sum(F.col("sign") * F.col("value")).alias("value")
     )
     assert_same_rows(streamed["balance"].toPandas(), expected.toPandas(), atol=1e-6)
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    day = "date'2024-02-05', 'n1'"
+    for i in range(3):
+        rows = spark.sql(f"select {i}L signal_id, timestamp_ntz'2024-02-05 00:00:00' ts, 1.0D value, {day}").toDF("signal_id", "ts", "value", "loaded_on", "network_id")
+        rows.write.mode("append").parquet(str(tmp_path / "measurements.parquet"))
+    sizes = []
+    stream = jobs.measurement_stream(spark, str(tmp_path)).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    stream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [3]
