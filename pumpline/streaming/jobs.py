@@ -6,34 +6,24 @@ a checkpoint folder beside its output, so a stopped query resumes where it stopp
 
 * ``raw_ingest`` and ``pressure_alarms`` append to Parquet file sinks, which commit each
   micro-batch exactly once.
-* ``hourly_counts``, ``resample_mean`` and ``flow_balance`` keep state per key and emit updated
-  keys; each micro-batch's updates go to their own folder (a replayed batch overwrites its
-  folder), and the current table is the latest update of every key.
+* ``hourly_counts``, ``resample_mean`` and ``flow_balance`` store the readings of each micro-batch
+  and compute the bins that received any anew from all stored readings. Readings and updates of
+  a micro-batch go to their own folders (a replayed batch overwrites them), and the current table
+  is the latest update of every bin.
 
-Late readings are never dropped: no watermark limits the per-key state, since a correction may
-arrive any number of days after its reading.
+Late readings are never dropped: a correction may arrive any number of days after its reading and
+finds the stored readings of its bin. Of these, a micro-batch reads only the time that it spans.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
 
 from .. import config, schemas
-from ..functions.columns import MICROS_PER_DAY, hour_start
+from ..functions.columns import bin_start, from_micros, hour_start, ntz_literal
 from ..operators import ingest
 from ..sources.catalog import area_members, signal_kinds
 from ..sources.tables import Inputs, table_path
@@ -77,16 +67,26 @@ def _append(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{out_dir}/{name}")
 
 
-def _upsert(df: DataFrame, out_dir: str, name: str) -> None:
-    target = f"{out_dir}/{name}"
+def _upsert(rows: DataFrame, out_dir: str, name: str, summary: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep the table ``name`` current while ``rows`` arrive, with their ``bin``.
+
+    ``summary`` turns stored readings into rows of the table. Each reading's ``is_new`` tells whether it
+    came with the latest micro-batch, and only bins with ``is_new`` readings are written."""
+    spark, readings, target = rows.sparkSession, f"{out_dir}/_readings/{name}", f"{out_dir}/{name}"
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in [*rows.dtypes, ("batch_id", "bigint")])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{readings}/batch_id={batch_id}")
+        stored = spark.read.schema(schema).parquet(readings).withColumn("is_new", F.col("batch_id") == batch_id)
+        never = from_micros(F.lit(0))
+        first, last = stored.where("is_new").agg(F.coalesce(F.min("bin"), never), F.coalesce(F.max("bin"), never)).first()
+        known = stored.where(F.col("bin").between(ntz_literal(first), ntz_literal(last))).drop("batch_id")
+        summary(known).where("is_new").drop("is_new").write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     query = (
-        df.writeStream.foreachBatch(write_batch)
+        rows.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-        .outputMode("update")
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -137,113 +137,48 @@ def pressure_alarms(
     return _append(alarms, out_dir, "pressure_alarms")
 
 
+def _any_new() -> Column:
+    return F.max("is_new").alias("is_new")
+
+
 def hourly_counts(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Distinct timestamps with a value per series and hour, updated as readings arrive."""
-    rows = _named_stream(spark, folder).where(F.col("value").isNotNull())
-    counts = (
-        rows.dropDuplicates(["network_id", "signal", "ts"])
-        .groupBy("network_id", "signal", hour_start("ts").alias("ts"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    _upsert(counts, out_dir, "hourly_counts")
-    return current_table(spark, f"{out_dir}/hourly_counts", ["network_id", "signal", "ts"]).select(
-        "network_id", "signal", "ts", "n"
-    )
+    key = ["network_id", "signal", "bin"]
+    rows = _named_stream(spark, folder).where(F.col("value").isNotNull()).select("network_id", "signal", "ts", hour_start("ts").alias("bin"))
 
+    def counts(known: DataFrame) -> DataFrame:
+        times = known.repartition(*key).groupBy(*key, "ts").agg(_any_new())
+        return times.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), _any_new()).withColumnRenamed("bin", "ts")
 
-_BIN_STATE = StructType(
-    [
-        StructField("member", ArrayType(StringType())),
-        StructField("sign", ArrayType(DoubleType())),
-        StructField("signal_id", ArrayType(LongType())),
-        StructField("ts_us", ArrayType(LongType())),
-        StructField("value", ArrayType(DoubleType())),
-        StructField("loaded_on", ArrayType(IntegerType())),
-    ]
-)
-_BIN_OUT = StructType(
-    [
-        StructField("network_id", StringType()),
-        StructField("key", StringType()),
-        StructField("ts", TimestampNTZType()),
-        StructField("value", DoubleType()),
-    ]
-)
-_STATE_COLUMNS = [f.name for f in _BIN_STATE.fields]
-
-
-def _bin_values(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per bin: Σ sign · (mean over timestamps of the mean of the distinct values at each
-    timestamp)."""
-    per_ts = rows.groupby(["bin_us", "member", "sign", "ts_us"], sort=False)["value"].mean().reset_index()
-    per_member = per_ts.groupby(["bin_us", "member", "sign"], sort=False)["value"].mean().reset_index()
-    per_member["value"] = per_member["sign"] * per_member["value"]
-    return per_member.groupby("bin_us", sort=False)["value"].sum().reset_index()
-
-
-def _bin_of(ts_us: pd.Series, bin_us: int) -> pd.Series:
-    """Start of the bin holding each time; bins restart at midnight."""
-    since_midnight = ts_us % MICROS_PER_DAY
-    return ts_us - since_midnight % bin_us
-
-
-def _update_day(key, batches, state, bin_us: int):
-    """Merge one (network, key, day)'s new readings into its distinct readings and emit the new
-    value of every bin that received readings."""
-    network_id, group_key, _day = key
-    new = pd.concat([b[_STATE_COLUMNS] for b in batches], ignore_index=True)
-    frames = [new]
-    if state.exists:
-        frames.insert(0, pd.DataFrame(dict(zip(_STATE_COLUMNS, (list(v) for v in state.get)))))
-    rows = pd.concat(frames, ignore_index=True).drop_duplicates(ignore_index=True)
-    state.update(tuple(rows[c].tolist() for c in _STATE_COLUMNS))
-    rows["bin_us"] = _bin_of(rows["ts_us"], bin_us)
-    changed = set(_bin_of(new["ts_us"], bin_us).tolist())
-    values = _bin_values(rows[rows["bin_us"].isin(changed)])
-    yield pd.DataFrame(
-        {
-            "network_id": network_id,
-            "key": group_key,
-            "ts": pd.to_datetime(values["bin_us"], unit="us"),
-            "value": values["value"].astype(float),
-        }
+    _upsert(rows, out_dir, "hourly_counts", counts)
+    return current_table(spark, f"{out_dir}/hourly_counts", ["network_id", "signal", "ts"]).select(
+        "network_id", "signal", "ts", "n"
     )
 
 
-def _bin_stream(rows: DataFrame, minutes: int) -> DataFrame:
-    """Per (network, key, day) state of distinct readings; emits updated bin values. One state
-    per day keeps the number of pandas calls low while each state stays bounded by a day of
-    readings."""
-    bin_us = minutes * 60 * 1_000_000
-    prepared = rows.where(F.col("value").isNotNull()).select(
-        "network_id",
-        "key",
-        F.to_date("ts").alias("day"),
-        "member",
-        F.col("sign").cast("double").alias("sign"),
-        "signal_id",
-        F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ts")).alias("ts_us"),
-        "value",
-        F.datediff("loaded_on", F.lit("1970-01-01")).cast("int").alias("loaded_on"),
-    )
+def _bin_values(known: DataFrame) -> DataFrame:
+    """Per network, key and bin: Σ sign · (mean over timestamps of the mean of the distinct readings
+    at each timestamp). Readings are moved once, to the task of their bin."""
+    key, member = ["network_id", "key", "bin"], ["member", "sign"]
+    distinct = known.repartition(*key).groupBy(*key, *member, "ts", "signal_id", "value", "loaded_on").agg(_any_new())
+    at_time = distinct.groupBy(*key, *member, "ts").agg(F.avg("value").alias("value"), _any_new())
+    means = at_time.groupBy(*key, *member).agg(F.avg("value").alias("value"), _any_new())
+    return means.groupBy(*key).agg(F.sum(F.col("sign") * F.col("value")).alias("value"), _any_new()).withColumnRenamed("bin", "ts")
 
-    def update(key, batches, state):
-        return _update_day(key, batches, state, bin_us)
 
-    return prepared.groupBy("network_id", "key", "day").applyInPandasWithState(
-        update, _BIN_OUT, _BIN_STATE, "update", GroupStateTimeout.NoTimeout
+def _with_bins(rows: DataFrame, minutes: int) -> DataFrame:
+    return rows.where(F.col("value").isNotNull()).select(
+        "network_id", "key", "member", F.col("sign").cast("double").alias("sign"), "signal_id", "ts", "value", "loaded_on",
+        bin_start("ts", minutes).alias("bin"),
     )
 
 
 def resample_mean(spark: SparkSession, folder: str, out_dir: str, minutes: int = config.BIN_MINUTES) -> DataFrame:
     """15-minute means of the raw series per signal, updated as readings (late ones included)
-    arrive. A bin's state holds its distinct readings, so re-delivered rows count once and
-    corrections are averaged in exactly as in the batch raw series."""
-    rows = _named_stream(spark, folder).select(
-        "network_id", F.col("signal").alias("key"), F.col("signal").alias("member"), F.lit(1.0).alias("sign"),
-        "signal_id", "ts", "value", "loaded_on",
-    )
-    _upsert(_bin_stream(rows, minutes), out_dir, "resample_mean")
+    arrive. Re-delivered rows count once and corrections are averaged in exactly as in the batch
+    raw series."""
+    rows = _named_stream(spark, folder).withColumns({"key": F.col("signal"), "member": F.col("signal"), "sign": F.lit(1.0)})
+    _upsert(_with_bins(rows, minutes), out_dir, "resample_mean", _bin_values)
     return current_table(spark, f"{out_dir}/resample_mean", ["network_id", "key", "ts"]).select(
         "network_id", F.col("key").alias("signal"), "ts", "value"
     )
@@ -253,11 +188,8 @@ def flow_balance(spark: SparkSession, folder: str, out_dir: str, minutes: int =
     """Each area's 15-minute inflow minus outflow from streaming readings of its member flows."""
     inputs = Inputs(spark, folder)
     members = area_members(inputs.tag_catalog).join(inputs.areas.select("network_id", "area"), ["network_id", "area"], "left_semi")
-    rows = _named_stream(spark, folder).join(members, ["network_id", "signal"]).select(
-        "network_id", F.col("area").alias("key"), F.col("signal").alias("member"), "sign",
-        "signal_id", "ts", "value", "loaded_on",
-    )
-    _upsert(_bin_stream(rows, minutes), out_dir, "flow_balance")
+    rows = _named_stream(spark, folder).join(members, ["network_id", "signal"]).withColumns({"key": F.col("area"), "member": F.col("signal")})
+    _upsert(_with_bins(rows, minutes), out_dir, "flow_balance", _bin_values)
     return current_table(spark, f"{out_dir}/flow_balance", ["network_id", "key", "ts"]).select(
         "network_id", F.col("key").alias("area"), "ts", "value"
     )
