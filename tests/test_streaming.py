@@ -109,3 +109,24 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     stream = jobs.measurement_stream(spark, str(tmp_path)).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     stream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
     assert sizes == [3]
+
+
+def test_late_readings_join_the_stored_ones(spark, tmp_path):
+    """Counts and means hold no state per reading; a late correction still meets the earlier readings of its bin."""
+    folder, out = tmp_path / "tables", str(tmp_path / "out")
+    spark.sql("select 1L signal_id, 'T' tag, 'n' network_id").write.parquet(str(folder / "signals.parquet"))
+    catalog = "network_id string, tag string, signal string, kind string, source_area string, destination_area string, interpolation string"
+    spark.createDataFrame([("n", "T", "s", "Flow", None, "a", None)], catalog).write.parquet(str(folder / "tag_catalog.parquet"))
+    loads = [
+        [("2024-02-05 00:01:00", 2.0, "2024-02-05"), ("2024-02-05 00:20:00", 5.0, "2024-02-05")],
+        [("2024-02-05 00:01:00", 4.0, "2024-02-09"), ("2024-02-05 00:02:00", 9.0, "2024-02-09"), ("2024-02-05 00:01:00", 2.0, "2024-02-05")],
+    ]
+    for load in loads:
+        rows = spark.createDataFrame(load, "ts string, value double, day string")
+        rows = rows.selectExpr("1L signal_id", "cast(ts as timestamp_ntz) ts", "value", "cast(day as date) loaded_on", "'n' network_id")
+        rows.write.mode("append").parquet(str(folder / "measurements.parquet"))
+        means = jobs.resample_mean(spark, str(folder), out)
+        counts = jobs.hourly_counts(spark, str(folder), out)
+    assert sorted(r["value"] for r in means.collect()) == [5.0, 6.0]
+    assert [r["n"] for r in counts.collect()] == [3]
+    assert not list((tmp_path / "out" / "_checkpoints").rglob("*.delta"))
