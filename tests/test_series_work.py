@@ -2,7 +2,10 @@
 
 from datetime import datetime, timedelta
 
-from pumpline.operators import timeline
+from pumpline.operators import timeline, training
+from pumpline.plans.stages import NetworkRun
+
+from .frames import assert_same_rows
 
 
 def test_series_keeps_no_copy_of_the_readings(spark):
@@ -22,3 +25,37 @@ def test_filled_rows_are_not_moved(spark):
     plan = timeline.fill_gaps(raw)._jdf.queryExecution().executedPlan().toString()
     made, rows, _ = plan.partition("Generate inline")
     assert rows and "Exchange" not in made
+
+
+def test_series_needs_no_stored_raw_series(spark, tmp_path):
+    """Readings go from the warehouse to their bins in one move; repeats count once and corrections are averaged in."""
+    start, day = datetime(2024, 2, 5), datetime(2024, 2, 5).date()
+    loads = [(1, start + timedelta(minutes=4 * i), float(i * i % 7), day, "n") for i in range(30) if i not in (5, 6, 7, 8, 9, 10)]
+    loads += loads[:3] + [(1, start, 40.0, day + timedelta(days=2), "n"), (2, start + timedelta(minutes=31), 3.0, day, "n"), (2, start + timedelta(minutes=90), 5.0, day, "n")]
+    tables = {
+        "measurements": (loads, "signal_id long, ts timestamp_ntz, value double, loaded_on date, network_id string"),
+        "signals": ([(1, "A", "n"), (2, "B", "n")], "signal_id long, tag string, network_id string"),
+        "tag_catalog": (
+            [("n", "A", "a", "Flow", None, None, "nearest"), ("n", "B", "b", "Flow", None, None, None)],
+            "network_id string, tag string, signal string, kind string, source_area string, destination_area string, interpolation string",
+        ),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    run = NetworkRun(spark, str(tmp_path), stage_dir=str(tmp_path / "stages"))
+    found = run.series.toPandas()
+    assert not (tmp_path / "stages" / "raw_series").exists()
+    assert_same_rows(found, timeline.resampled_series_dense(run.raw, run.methods).toPandas())
+
+
+def test_fit_rows_are_made_where_they_are_put_in_order(spark):
+    start = datetime(2024, 2, 5)
+    snapshots = spark.createDataFrame([("n", start, {"p": 1.0, "s": 2.0, "f": 3.0})], "network_id string, ts timestamp_ntz, vals map<string,double>")
+    grid = spark.createDataFrame(
+        [("n", "x", "st", 1, "NoFlow", "x-st-NoFlow", ["f"], "a", "s", "p", None, None)],
+        "network_id string, point string, station string, station_order int, regime string, fit_name string, features array<string>, area string,"
+        " station_pressure string, point_pressure string, flow_signal string, min_flow double",
+    )
+    plan = training.training_sets(training.fit_rows(snapshots, grid))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "fit_name" in line.split("hashpartitioning")[1]]
