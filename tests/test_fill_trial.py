@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from pumpline import schemas
+from pumpline.functions import stats
 from pumpline.operators import fill_trial
 
 METHODS = ["linear", "time", "ffill", "bfill", "nearest"]
@@ -50,3 +51,11 @@ def test_trial_matches_a_direct_computation(spark):
             assert row.n == len(errors[m]) and row.best == (m == best)
             assert np.allclose([row.mae, row.median_error], [np.mean(errors[m]), median])
     assert set(found.index[found.current]) == {("often", "linear"), ("rare", "bfill"), ("step", "ffill")}
+
+
+def test_medians_move_only_the_values_around_the_middle(spark):
+    values = {"even": [0.0, 0.0, 3.0, 8.0], "odd": [5.0, 1.0, 700.0], "zeros": [0.0] * 5, "one": [2.5], "apart": [0.001, 900.0]}
+    rows = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g string, v double")
+    found = stats.medians_of_sizes(rows, ["g"], "v")
+    assert {r["g"]: (r["n"], r["median"]) for r in found.collect()} == {g: (len(vs), float(np.median(vs))) for g, vs in values.items()}
+    assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
