@@ -1,8 +1,10 @@
 """What the 15-minute series leaves behind while it is computed."""
 
+import re
 from datetime import datetime, timedelta
 
-from pumpline.operators import timeline, training
+from pumpline.functions import joins
+from pumpline.operators import ingest, timeline, training
 from pumpline.plans.stages import NetworkRun
 
 from .frames import assert_same_rows
@@ -59,3 +61,23 @@ def test_fit_rows_are_made_where_they_are_put_in_order(spark):
     plan = training.training_sets(training.fit_rows(snapshots, grid))._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "fit_name" in line.split("hashpartitioning")[1]]
+
+
+def _tasks(df, *keys):
+    """The numbers of tasks among which rows are dealt by ``keys``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(([^)]*), (\d+)\), REPARTITION_BY_NUM", plan)
+    return {int(n) for columns, n in dealt if [c.split("#")[0].strip() for c in columns.split(",")] == list(keys)}
+
+
+def test_more_readings_take_more_tasks_not_more_memory(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 2)
+    start, day = datetime(2024, 2, 5), datetime(2024, 2, 5).date()
+    rows = [("n1", "a", start + timedelta(minutes=i), float(i), 1, day) for i in range(60)]
+    readings = spark.createDataFrame(rows, "network_id string, signal string, ts timestamp_ntz, value double, signal_id long, loaded_on date")
+    methods = spark.createDataFrame([("n1", "a", "linear")], "network_id string, signal string, method string")
+    raw = readings.select("network_id", "signal", "ts", "value")
+    assert _tasks(timeline.resampled_series(raw, methods), "network_id", "bin") == {30}
+    assert _tasks(timeline.resampled_readings(readings, methods, size=40), "network_id", "bin") == {20}
+    assert _tasks(timeline.fill_gaps(raw), "network_id", "block") == {30}
+    assert _tasks(ingest.pivot_mean(readings, 60), "network_id", "signal", "_hour") == {30}
