@@ -37,7 +37,7 @@ def prepare(spark: SparkSession, folder: str, out_dir: str, load_start=None, loa
     availability, density and 15-minute series tables under ``out_dir``; returns the series."""
     log.info("prepare: start")
     run = NetworkRun(spark, folder, load_start=load_start, load_end=load_end, stage_dir=f"{out_dir}/_stages")
-    raw = write_table(in_order(ingest.pivot_mean(run.named_readings).select(*SERIES_COLUMNS)), f"{out_dir}/raw_series")
+    raw = write_table(in_order(ingest.pivot_mean(run.named_readings, run.measurements.count()).select(*SERIES_COLUMNS)), f"{out_dir}/raw_series")
     run.__dict__["raw"] = raw
     series = _coverage_and_series(run, out_dir)
     log.info("prepare: end")
