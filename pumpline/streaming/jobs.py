@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import config, schemas
 from ..functions.columns import bin_start, from_micros, hour_start, ntz_literal
+from ..functions.joins import spread
 from ..operators import ingest
 from ..sources.catalog import area_members, signal_kinds
 from ..sources.tables import Inputs, table_path
@@ -147,7 +148,7 @@ def hourly_counts(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     rows = _named_stream(spark, folder).where(F.col("value").isNotNull()).select("network_id", "signal", "ts", hour_start("ts").alias("bin"))
 
     def counts(known: DataFrame) -> DataFrame:
-        times = known.repartition(*key).groupBy(*key, "ts").agg(_any_new())
+        times = spread(known, *key, size=known.count()).groupBy(*key, "ts").agg(_any_new())
         return times.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), _any_new()).withColumnRenamed("bin", "ts")
 
     _upsert(rows, out_dir, "hourly_counts", counts)
@@ -160,7 +161,7 @@ def _bin_values(known: DataFrame) -> DataFrame:
     """Per network, key and bin: Σ sign · (mean over timestamps of the mean of the distinct readings
     at each timestamp). Readings are moved once, to the task of their bin."""
     key, member = ["network_id", "key", "bin"], ["member", "sign"]
-    distinct = known.repartition(*key).groupBy(*key, *member, "ts", "signal_id", "value", "loaded_on").agg(_any_new())
+    distinct = spread(known, *key, size=known.count()).groupBy(*key, *member, "ts", "signal_id", "value", "loaded_on").agg(_any_new())
     at_time = distinct.groupBy(*key, *member, "ts").agg(F.avg("value").alias("value"), _any_new())
     means = at_time.groupBy(*key, *member).agg(F.avg("value").alias("value"), _any_new())
     return means.groupBy(*key).agg(F.sum(F.col("sign") * F.col("value")).alias("value"), _any_new()).withColumnRenamed("bin", "ts")

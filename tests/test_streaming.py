@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpline import queries
+from pumpline.functions import joins
 from pumpline.operators import coverage, ingest, timeline
 from pumpline.sources.tables import Inputs
 from pumpline.streaming import jobs
@@ -130,3 +131,12 @@ def test_late_readings_join_the_stored_ones(spark, tmp_path):
     assert sorted(r["value"] for r in means.collect()) == [5.0, 6.0]
     assert [r["n"] for r in counts.collect()] == [3]
     assert not list((tmp_path / "out" / "_checkpoints").rglob("*.delta"))
+
+
+def test_stored_readings_are_grouped_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 2)
+    known = spark.range(60).selectExpr(
+        "'n' network_id", "'s' key", "timestamp_ntz'2024-02-05 00:00:00' bin", "'s' member", "1.0D sign", "1L signal_id",
+        "timestamp_ntz'2024-02-05 00:00:00' + make_dt_interval(0, 0, 0, id % 9) ts", "cast(id as double) value", "date'2024-02-05' loaded_on", "true is_new",
+    )
+    assert ", 30), REPARTITION_BY_NUM" in jobs._bin_values(known)._jdf.queryExecution().executedPlan().toString()
