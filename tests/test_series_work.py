@@ -3,8 +3,10 @@
 import re
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from pumpline.functions import joins
-from pumpline.operators import ingest, timeline, training
+from pumpline.operators import balance, ingest, learning, timeline, training, watch
 from pumpline.plans.stages import NetworkRun
 
 from .frames import assert_same_rows
@@ -81,3 +83,54 @@ def test_more_readings_take_more_tasks_not_more_memory(spark, monkeypatch):
     assert _tasks(timeline.resampled_readings(readings, methods, size=40), "network_id", "bin") == {20}
     assert _tasks(timeline.fill_gaps(raw), "network_id", "block") == {30}
     assert _tasks(ingest.pivot_mean(readings, 60), "network_id", "signal", "_hour") == {30}
+
+
+def test_steps_after_the_bins_take_more_tasks_for_more_rows(spark, monkeypatch):
+    """Rows of bins compress well, so the planner would put too many of them into a task."""
+    monkeypatch.setattr(joins, "TASK_ROWS", 2)
+    start = datetime(2024, 2, 5)
+    raw = spark.createDataFrame(
+        [("n1", "a", start + timedelta(minutes=i), float(i)) for i in range(60)], "network_id string, signal string, ts timestamp_ntz, value double"
+    )
+    methods = spark.createDataFrame([("n1", "a", "linear")], "network_id string, signal string, method string")
+    assert max(_tasks(timeline.resampled_series(raw, methods), "network_id", "signal")) == 30
+
+    used, codes = methods.select("network_id", "signal"), raw.select("network_id", "signal", "ts", F.lit(1).alias("code"))
+    assert _tasks(balance.complete_snapshots(raw, used, size=60), "network_id", "ts") == {30}
+    assert _tasks(learning.network_bins(raw, codes, used, F.lit(start), F.lit(start), size=80), "network_id", "ts") == {40}
+    assert _tasks(watch.signal_states(raw, codes, raw, size=80), "network_id", "signal", "ts") == {40}
+
+
+def test_fits_with_more_rows_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 2)
+    start = datetime(2024, 2, 5)
+    rows = [("n", start + timedelta(minutes=15 * i), {"p": 1.0, "s": 2.0, "f": 3.0}) for i in range(20)]
+    snapshots = spark.createDataFrame(rows, "network_id string, ts timestamp_ntz, vals map<string,double>")
+    fits = [("n", "x", s, 1, "NoFlow", f"x-{s}-NoFlow", ["f"], "a", "s", "p", None, None) for s in ("st", "tt")]
+    grid = spark.createDataFrame(
+        fits, "network_id string, point string, station string, station_order int, regime string, fit_name string, features array<string>, area string,"
+        " station_pressure string, point_pressure string, flow_signal string, min_flow double",
+    )
+    assert _tasks(training.fit_rows(snapshots, grid), "network_id", "point") == {20}
+
+
+def test_series_groups_readings_without_sorting_them_for_it(spark):
+    rows = [("n1", "a", datetime(2024, 2, 5), 1.0, 1, datetime(2024, 2, 5).date())]
+    readings = spark.createDataFrame(rows, "network_id string, signal string, ts timestamp_ntz, value double, signal_id long, loaded_on date")
+    methods = spark.createDataFrame([("n1", "a", "linear")], "network_id string, signal string, method string")
+    assert "SortAggregate" not in timeline.resampled_readings(readings, methods, size=1)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_reading_is_looked_up_once(spark):
+    day = datetime(2024, 2, 5)
+    loads = spark.createDataFrame([(1, day, 1.0, day.date(), "n")], "signal_id long, ts timestamp_ntz, value double, loaded_on date, network_id string")
+    signals = spark.createDataFrame([(1, "A", "n")], "signal_id long, tag string, network_id string")
+    catalog = spark.createDataFrame(
+        [("n", "A", "a", "Flow", None, None, None)],
+        "network_id string, tag string, signal string, kind string, source_area string, destination_area string, interpolation string",
+    )
+    found = ingest.named_readings(loads, signals, catalog)
+    assert [tuple(r) for r in found.collect()] == [("n", 1, "A", "a", day, 1.0, day.date())]
+    joined = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    first = next(i for i, line in enumerate(joined) if "Join Inner" in line)
+    assert "signal_id" in joined[first] and "Join" not in joined[first + 1] + joined[first + 2]
